@@ -57,7 +57,11 @@ def counted_marks(raw: DataFrame) -> DataFrame:
 
     The output stays hash-partitioned by pupil_id.
     """
-    marks = usable_marks(raw).repartition("pupil_id")
+    return pick_counted(usable_marks(raw).repartition("pupil_id"))
+
+
+def pick_counted(marks: DataFrame) -> DataFrame:
+    """Of normalised, usable marks keep the latest per pupil, date and session (ties: first code)."""
     key = latest_then_first_key("recorded_at", "mark_code", CODES_ALPHABETICAL)
     picked = marks.groupBy("pupil_id", "session_date", "session").agg(
         F.max(key).alias("_key"),

@@ -38,7 +38,12 @@ def clean_summaries(raw: DataFrame) -> DataFrame:
     income, attendance and behaviour become NULL when NULL, NaN or infinite;
     attendance also outside 0..100 and income also below 0.  submitted_at is dropped.
     """
-    return drop_copies(raw.drop("submitted_at")).select(
+    return clean_summary_values(drop_copies(raw.drop("submitted_at")))
+
+
+def clean_summary_values(rows: DataFrame) -> DataFrame:
+    """The cleaning projection of clean_summaries, row by row (no removal of repeats)."""
+    return rows.select(
         "summary_id", "pupil_id", "school_id", "academic_year",
         canonical_year_group("year_group").alias("year_group"),
         clean_in_range("income", low=0.0).alias("income"),

@@ -21,16 +21,17 @@ from vizframe.sources.workspace import new_run_dir
 PUPIL_COLUMNS = ["pupil_id", "school_id", "year_group", "date_of_birth", "gender", "sen_status", "fsm_eligible",
                  "enrolled_on", "left_on", "updated_at"]
 
-# Newest version first; ties broken by greater school_id, then later enrolment, then the remaining fields.
-PUPIL_VERSION_ORDER = [F.col("updated_at").desc(), F.col("school_id").desc(), F.col("enrolled_on").desc(),
-                       F.col("year_group").asc_nulls_last(), F.col("date_of_birth").asc(),
-                       F.col("gender").asc_nulls_last(), F.col("sen_status").asc_nulls_last(),
-                       F.col("fsm_eligible").asc_nulls_last(), F.col("left_on").asc_nulls_last()]
+def pupil_version_order() -> list[Column]:
+    """Newest version first; ties broken by greater school_id, then later enrolment, then the remaining fields."""
+    return [F.col("updated_at").desc(), F.col("school_id").desc(), F.col("enrolled_on").desc(),
+            F.col("year_group").asc_nulls_last(), F.col("date_of_birth").asc(),
+            F.col("gender").asc_nulls_last(), F.col("sen_status").asc_nulls_last(),
+            F.col("fsm_eligible").asc_nulls_last(), F.col("left_on").asc_nulls_last()]
 
 
 def current_pupil_records(versions: DataFrame) -> DataFrame:
     """One current record per pupil with canonical year group and on_roll."""
-    latest = latest_version(drop_copies(versions, PUPIL_COLUMNS), ["pupil_id"], PUPIL_VERSION_ORDER)
+    latest = latest_version(drop_copies(versions, PUPIL_COLUMNS), ["pupil_id"], pupil_version_order())
     return latest.select(
         "pupil_id", "school_id", canonical_year_group("year_group").alias("year_group"), "date_of_birth", "gender",
         "sen_status", "fsm_eligible", "enrolled_on", "left_on", "updated_at",
@@ -40,7 +41,7 @@ def current_pupil_records(versions: DataFrame) -> DataFrame:
 def upsert_pupils(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw pupil versions into a table of raw versions kept one per pupil."""
     return upsert_latest(current.select(*PUPIL_COLUMNS), drop_copies(batch, PUPIL_COLUMNS), ["pupil_id"],
-                         PUPIL_VERSION_ORDER)
+                         pupil_version_order())
 
 
 def current_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,20 +73,22 @@ def normal_kind(c: str = "kind") -> Column:
     return F.when(F.lower(F.trim(F.col(c))).startswith("perm"), F.lit("permanent")).otherwise(F.lit("suspension"))
 
 
-EXCLUSION_ORDER = [F.col("updated_at").desc(), F.col("status").asc(), F.col("kind").asc(),
-                   F.col("sessions").asc_nulls_last(), F.col("reason").asc_nulls_last()]
+def exclusion_order() -> list[Column]:
+    """Newest row first; ties broken by the first normalised status, then the remaining fields."""
+    return [F.col("updated_at").desc(), F.col("status").asc(), F.col("kind").asc(),
+            F.col("sessions").asc_nulls_last(), F.col("reason").asc_nulls_last()]
 
 
 def current_exclusion_records(history: DataFrame) -> DataFrame:
     """One current record per exclusion: latest updated_at, ties by first normalised status."""
     normal = history.withColumn("status", normal_status()).withColumn("kind", normal_kind())
-    return latest_version(normal, ["exclusion_id"], EXCLUSION_ORDER).select(
+    return latest_version(normal, ["exclusion_id"], exclusion_order()).select(
         "exclusion_id", "pupil_id", "school_id", "start_date", "kind", "sessions", "reason", "status", "updated_at")
 
 
 def upsert_exclusions(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch of exclusion rows into the current table, newer updated_at winning."""
-    return upsert_latest(current, current_exclusion_records(batch), ["exclusion_id"], EXCLUSION_ORDER)
+    return upsert_latest(current, current_exclusion_records(batch), ["exclusion_id"], exclusion_order())
 
 
 def current_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vizframe.functions.keys import wall_clock_micros
 from vizframe.functions.register import POSSIBLE_CODES, PRESENT_CODES
-from vizframe.plans.register import usable_marks
+from vizframe.plans.register import PUPIL_ATTENDANCE_RATES_SQL, usable_marks
 from vizframe.sources.workspace import new_run_dir
 from vizframe.streaming.common import batch_log_writer, latest_from_log, read_stream, run_until_caught_up
 
@@ -73,3 +73,8 @@ def attendance_stream_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pupil's attendance rate, maintained from the register read as a stream."""
     return run_pupil_rates(spark, data_dir, new_run_dir(spark, "attendance_stream"),
                            glob="attendance_marks.parquet")
+
+
+# Reference SQL (DuckDB): the result once every mark has been read.
+
+ATTENDANCE_STREAM_RATES_SQL = f"SELECT pupil_id, possible, present, rate FROM ({PUPIL_ATTENDANCE_RATES_SQL})"

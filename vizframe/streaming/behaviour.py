@@ -48,3 +48,11 @@ def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str | Non
 def behaviour_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Praise and incidents per school and day from behaviour events read as a stream."""
     return run_daily_counts(spark, data_dir, new_run_dir(spark, "behaviour_stream"), glob="behaviour_events.parquet")
+
+
+# Reference SQL (DuckDB): the result once every event has been read.
+BEHAVIOUR_STREAM_DAILY_COUNTS_SQL = """
+SELECT school_id, CAST(occurred_at AS DATE) AS day, CAST(count(*) FILTER (WHERE points > 0) AS BIGINT) praise,
+       CAST(count(*) FILTER (WHERE points < 0) AS BIGINT) incidents, CAST(sum(points) AS BIGINT) net_points
+FROM (SELECT DISTINCT * FROM behaviour_events WHERE recorded_at <= occurred_at + INTERVAL 7 DAY) GROUP BY ALL
+"""

@@ -40,4 +40,4 @@ def latest_then_first_key(ts: str | Column, code: str | Column, codes: list[str]
 def code_from_key(key: str | Column, codes: list[str]) -> Column:
     """The code packed into a latest_then_first_key value."""
     position = F.lit(8) - F.pmod(as_col(key), F.lit(8))
-    return F.element_at(F.array(*[F.lit(c) for c in codes]), position.cast("int"))
+    return F.try_element_at(F.array(*[F.lit(c) for c in codes]), position.cast("int"))

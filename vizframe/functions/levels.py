@@ -52,5 +52,5 @@ def shape_for_index(index: str | Column, shapes: list[str] | None = None) -> Col
     """Shape name for a zero-based level index; NULL index stays NULL."""
     shapes = SHAPES if shapes is None else list(shapes)
     i = as_col(index)
-    named = F.element_at(F.array(*[F.lit(s) for s in shapes]), (i + 1).cast("int"))
+    named = F.try_element_at(F.array(*[F.lit(s) for s in shapes]), (i + 1).cast("int"))
     return F.when(i.isNull(), F.lit(None).cast("string")).when(i < len(shapes), named).otherwise(F.lit(OTHER_SHAPE))

@@ -146,7 +146,7 @@ FROM (
   SELECT *, {_int(1)} pid, nullif(trim({_field(2)}), '') yg, {_num(3)} att, {_num(4)} beh, {_int(5)} exc,
          trim({_field(6)}) inc_text, {_num(6)} inc
   FROM (
-    SELECT *, regexp_extract_all(c, '(?:^|,)("[^"]*"|[^,]*)', 1) f FROM (
+    SELECT *, regexp_extract_all(',' || c, ',("(?:[^"]|"")*"|[^,]*)', 1) f FROM (
       SELECT *, regexp_replace(regexp_replace(line, '^\ufeff', ''), '[\r ]+$', '') c FROM return_lines
       WHERE line_no > 1)
     WHERE NOT regexp_matches(c, '^,*$')))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # The fixed header of a return, in field order.
 RETURN_FIELDS = ["pupil_id", "year_group", "attendance_pct", "behaviour_points", "exclusions", "household_income"]
 
-# One field: a double-quoted run, or anything up to the next comma, each after the start or a comma.
-_FIELD = r'(?:^|,)("[^"]*"|[^,]*)'
+# One field after its comma: a double-quoted run ("" inside stands for a quote), or anything up to the next comma.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _INTEGER = r"^[-+]?[0-9]+$"
 _NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -34,8 +34,12 @@ def is_skipped(cleaned: Column) -> Column:
 
 
 def split_fields(cleaned: Column) -> Column:
-    """Array of raw field texts, commas inside double quotes kept."""
-    return F.regexp_extract_all(cleaned, F.lit(_FIELD), 1)
+    """Array of raw field texts, commas inside double quotes kept.
+
+    The line gets a leading comma so that every field, the first included, is
+    matched with its comma and no match is empty.
+    """
+    return F.regexp_extract_all(F.concat(F.lit(","), cleaned), F.lit(_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -60,7 +64,7 @@ def typed_fields(fields: Column) -> dict[str, Column]:
     attendance: number from 0 to 100.  behaviour: whole number (-3.0 allowed).
     exclusions: integer of at least 0.  income: number of at least 0, or empty for NULL.
     """
-    f = [unquote(F.element_at(fields, i + 1)) for i in range(len(RETURN_FIELDS))]
+    f = [unquote(F.try_element_at(fields, F.lit(i + 1))) for i in range(len(RETURN_FIELDS))]
     pupil = _integer(f[0])
     year = F.nullif(F.trim(f[1]), F.lit(""))
     attendance = _number(f[2])

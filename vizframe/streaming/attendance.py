@@ -10,9 +10,11 @@ restarted stream resumes without counting a mark twice.
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,6 +29,10 @@ RATE_COLUMNS = ["pupil_id", "possible", "present", "rate"]
 RATE_SCHEMA = "pupil_id long, possible long, present long, rate double"
 MARK_STATE_SCHEMA = "days array<int>, sessions array<string>, stamps array<long>, codes array<string>"
 
+# The state function runs in Python workers.  Shipping this module's functions by
+# value means executors need only pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def merge_pupil_marks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge one pupil's new marks into the counted mark per session and emit the pupil's counts."""

@@ -57,13 +57,24 @@ def trend_values(df: DataFrame, x: str, y: str, by: Sequence[str] = (), keep: Se
         slope, intercept = fit.select("slope").scalar(), fit.select("intercept").scalar()
         fitted = intercept + slope * F.col(x)
         return pts.select(*keep, x, y, fitted.alias("fitted"), (F.col(y) - fitted).alias("residual"))
-    fits = pts.groupBy(*by).agg(*fit_aggregates(x, y)).select(
-        *[F.col(b).alias(f"_fit_{b}") for b in by], "slope", "intercept")
+    fits = pts.groupBy(*by).agg(*fit_aggregates(x, y))
+    return values_along(pts, fits, x, y, by, keep)
+
+
+def values_along(pts: DataFrame, fits: DataFrame, x: str, y: str, by: Sequence[str],
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """Join per-group lines (*by, slope, intercept) to their points: *keep, *by, x, y, fitted, residual.
+
+    Group keys match with null-safe equality, so a NULL group finds its own
+    line; a point whose line is NULL gets NULL fitted and residual.
+    """
+    keep = [c for c in keep if c not in by]
+    lines = fits.select(*[F.col(b).alias(f"_fit_{b}") for b in by], "slope", "intercept")
     cond = None
     for b in by:
-        c = pts[b].eqNullSafe(fits[f"_fit_{b}"])
+        c = pts[b].eqNullSafe(lines[f"_fit_{b}"])
         cond = c if cond is None else cond & c
-    joined = pts.join(fits, cond, "left")
+    joined = pts.join(lines, cond, "left")
     fitted = F.col("intercept") + F.col("slope") * F.col(x)
     return joined.select(*keep, *by, x, y, fitted.alias("fitted"), (F.col(y) - fitted).alias("residual"))
 

@@ -9,6 +9,8 @@ school, a tenth of all rows or more, is no bottleneck.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -401,3 +403,62 @@ WRITE_VIEW_SQL = f"""
 SELECT summary_id, {q.year_group('year_group')} AS year_group, income, attendance FROM {q.SUMMARIES}
 WHERE academic_year = '2024/25' AND {q.present('income')} AND {q.present('attendance')}
 """
+
+
+def trend_attendance_income_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance-on-income lines per canonical year group, written beside the points they fit.
+
+    The lines table (year_group, n, slope, intercept, r2) is written first and
+    read back, so the join of lines to points reads a table of one row per
+    group, which Spark broadcasts from its file size.  The points, with their
+    fitted values and residuals, are written with one directory per year group.
+    """
+    rows = canonical_summaries(spark, data_dir, ["income", "attendance"])
+    pts = project_points(rows, "income", "attendance", keep=["summary_id", "year_group"])
+    run = new_run_dir(spark, "trend_attendance_income_view")
+    lines_path = write_view(trend.fit_trend(pts, "income", "attendance", by=["year_group"]),
+                            os.path.join(run, "lines"))
+    lines = read_view(spark, lines_path, ["year_group", "n", "slope", "intercept", "r2"])
+    values = trend.values_along(pts, lines, "income", "attendance", ["year_group"], keep=["summary_id"])
+    points_path = write_view(values, os.path.join(run, "points"), by=["year_group"])
+    return read_view(spark, points_path, ["summary_id", "year_group", "income", "attendance", "fitted", "residual"])
+
+
+TREND_ATTENDANCE_INCOME_VIEW_SQL = f"""
+WITH p AS (SELECT summary_id, {q.year_group('year_group')} AS year_group, income, attendance FROM {q.SUMMARIES}
+           WHERE {q.present('income')} AND {q.present('attendance')}),
+f AS (SELECT year_group, {q.fit('income', 'attendance')} FROM p GROUP BY year_group)
+SELECT p.summary_id, p.year_group, p.income, p.attendance,
+       f.intercept + f.slope * p.income AS fitted,
+       p.attendance - (f.intercept + f.slope * p.income) AS residual
+FROM p LEFT JOIN f ON p.year_group IS NOT DISTINCT FROM f.year_group
+"""
+
+
+def colour_size_shape_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mark per 2024/25 summary: income against attendance, colour by year group, size by behaviour,
+    shape by exclusions, written with one directory per colour.
+
+    Every scale is taken over the marks themselves (the year's summaries with
+    both income and attendance present), so the view is self-consistent.
+    """
+    rows = canonical_summaries(spark, data_dir, ["academic_year", "income", "attendance", "behaviour", "exclusions"])
+    marks = encode.multivariate_view(rows.where(F.col("academic_year") == "2024/25"), "income", "attendance",
+                                     colour="year_group", size="behaviour", shape="exclusions",
+                                     keep=["summary_id"], colour_discrete=True, colour_order=YEAR_GROUP_ORDER)
+    out = write_view(marks, new_run_dir(spark, "colour_size_shape_view"), by=["colour_index"])
+    return read_view(spark, out, ["summary_id", "income", "attendance", "colour_index", "size", "shape"])
+
+
+COLOUR_SIZE_SHAPE_VIEW_SQL = f"""
+WITH s AS (SELECT summary_id, {q.year_group('year_group')} AS yg, income, attendance, behaviour, exclusions
+           FROM {q.SUMMARIES}
+           WHERE academic_year = '2024/25' AND {q.present('income')} AND {q.present('attendance')}),
+b AS (SELECT min(behaviour) lo, max(behaviour) hi FROM s WHERE {q.present('behaviour')}),
+lv AS (SELECT exclusions v, CAST(row_number() OVER (ORDER BY exclusions) - 1 AS INTEGER) rk
+       FROM (SELECT DISTINCT exclusions FROM s WHERE exclusions IS NOT NULL))
+SELECT summary_id, income, attendance, {q.year_group_index('yg')} AS colour_index,
+       sqrt(1 + 35 * {q.unit(q.clean('behaviour'), 'lo', 'hi')}) AS size,
+       {q.shape_of_rank('rk')} AS shape
+FROM s CROSS JOIN b LEFT JOIN lv ON s.exclusions = lv.v
+"""

@@ -18,11 +18,24 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from vizframe.functions.measures import as_col
 from vizframe.operators.points import xy_points
 from vizframe.operators.trend import with_bins
+from vizframe.sources.workspace import ensure_checkpoint_dir
 
 # Relative tolerance below which the predictors' correlation matrix counts as singular.
 SINGULAR_TOLERANCE = 1e-9
 
 
+def training_rows(df: DataFrame) -> DataFrame:
+    """Rows computed once and saved to the session's checkpoint folder.
+
+    Fitting passes over its input several times (level and scale fits, then
+    every optimiser iteration, then scoring); reading a checkpoint means the
+    upstream joins and aggregates run once, and a lost executor's share is
+    read back from the shared folder instead of recomputed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def least_squares(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
     """Ordinary least squares of y on xs with an intercept: term, coefficient, n.
 
@@ -72,7 +85,7 @@ def robust_line(df: DataFrame, x: str, y: str, fence: float = 3.0, epsilon: floa
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    pts = xy_points(df, x, y)
+    pts = training_rows(xy_points(df, x, y))
     qx = pts.select(F.percentile_approx(x, [0.25, 0.75], 10_000)).scalar()
     qy = pts.select(F.percentile_approx(y, [0.25, 0.75], 10_000)).scalar()
 
@@ -156,7 +169,7 @@ def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    rows = df.dropna(subset=list(features))
+    rows = training_rows(df.dropna(subset=list(features)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
@@ -179,8 +192,8 @@ def logistic_scores(df: DataFrame, label: str, numeric: Sequence[str], categoric
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = df.dropna(subset=[label, *numeric]).withColumn(
-        "split", F.when(uniform_hash(key, seed) < test_share, F.lit("test")).otherwise(F.lit("train")))
+    rows = training_rows(df.dropna(subset=[label, *numeric]).withColumn(
+        "split", F.when(uniform_hash(key, seed) < test_share, F.lit("test")).otherwise(F.lit("train"))))
     stages = []
     encoded = []
     for c in categorical:

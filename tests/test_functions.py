@@ -129,9 +129,9 @@ RETURN_LINES = [
 
 def test_return_line_rules(spark):
     df = _one(spark, [(line,) for line, _ in RETURN_LINES], "line string")
-    typed = csv.typed_fields(csv.split_fields(csv.clean_line("line")))
-    out = df.select(csv.reject_reason(typed["field_count"], typed["pupil_id"], typed["values_ok"]).alias("r"),
-                    typed["behaviour"].alias("b"), typed["income"].alias("i"), typed["year_group"].alias("y"))
+    p = df.select(csv.parse_line(csv.clean_line("line")).alias("p"))
+    out = p.select(F.col("p.reason").alias("r"), F.col("p.behaviour").alias("b"), F.col("p.income").alias("i"),
+                   F.col("p.year_group").alias("y"))
     rows = out.collect()
     assert [r["r"] for r in rows] == [want for _, want in RETURN_LINES]
     assert rows[1]["b"] == -3 and rows[1]["i"] is None and rows[1]["y"] == "Year 8"

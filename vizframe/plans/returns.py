@@ -37,10 +37,9 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every data line (after the header, not skipped) with its typed fields and reject reason."""
     cleaned = csv.clean_line("line")
     data = lines.where(F.col("line_no") > 1).withColumn("_clean", cleaned).where(~csv.is_skipped(F.col("_clean")))
-    typed = csv.typed_fields(csv.split_fields(F.col("_clean")))
-    out = data.select("upload_id", "school_id", "term", "line_no", "line",
-                      *[v.alias(k) for k, v in typed.items()])
-    return out.withColumn("reason", csv.reject_reason(F.col("field_count"), F.col("pupil_id"), F.col("values_ok")))
+    parsed = data.select("upload_id", "school_id", "term", "line_no", "line",
+                         csv.parse_line(F.col("_clean")).alias("_parsed"))
+    return parsed.select("upload_id", "school_id", "term", "line_no", "line", "_parsed.*")
 
 
 def counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:

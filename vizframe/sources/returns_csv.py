@@ -10,6 +10,8 @@ quotes and doubled quotes inside become one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,13 +60,13 @@ def _integer(text: Column) -> Column:
 
 
 def typed_fields(fields: Column) -> dict[str, Column]:
-    """Typed values of the six fields; a value that breaks its rule is NULL, `valid` tells them apart.
+    """Typed values of the six unquoted fields; a value that breaks its rule is NULL, `values_ok` tells them apart.
 
     pupil_id: integer.  year_group: text, trimmed, empty is NULL.
     attendance: number from 0 to 100.  behaviour: whole number (-3.0 allowed).
     exclusions: integer of at least 0.  income: number of at least 0, or empty for NULL.
     """
-    f = [unquote(F.try_element_at(fields, F.lit(i + 1))) for i in range(len(RETURN_FIELDS))]
+    f = [F.try_element_at(fields, F.lit(i + 1)) for i in range(len(RETURN_FIELDS))]
     pupil = _integer(f[0])
     year = F.nullif(F.trim(f[1]), F.lit(""))
     attendance = _number(f[2])
@@ -94,3 +96,30 @@ def reject_reason(field_count: Column, pupil_id: Column, values_ok: Column) -> C
     return (F.when(field_count != len(RETURN_FIELDS), F.lit("field_count"))
             .when(pupil_id.isNull(), F.lit("bad_pupil_id"))
             .when(~values_ok, F.lit("bad_value")))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body(value) with value computed once per row.
+
+    Catalyst copies an aliased expression into every place that uses it, and
+    into filters pushed below the projection; passing the value through a
+    one-element array to a lambda makes every use read the same result.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def parse_line(cleaned: Column) -> Column:
+    """Struct of the typed fields, field_count, values_ok and reason of one cleaned data line.
+
+    The line is split once and each field unquoted once, however many rules
+    read them, so a filter on the reason does not parse the line again.
+    """
+    def typed(fields: Column) -> Column:
+        t = typed_fields(fields)
+        reason = reject_reason(t["field_count"], t["pupil_id"], t["values_ok"])
+        return F.struct(*[v.alias(k) for k, v in t.items()], reason.alias("reason"))
+
+    def quoted(raw: Column) -> Column:
+        return bind(F.transform(raw, unquote), typed)
+
+    return bind(split_fields(cleaned), quoted)

@@ -54,3 +54,8 @@ def shape_for_index(index: str | Column, shapes: list[str] | None = None) -> Col
     i = as_col(index)
     named = F.try_element_at(F.array(*[F.lit(s) for s in shapes]), (i + 1).cast("int"))
     return F.when(i.isNull(), F.lit(None).cast("string")).when(i < len(shapes), named).otherwise(F.lit(OTHER_SHAPE))
+
+
+def canonical_phase(c: str | Column) -> Column:
+    """School phase as recorded, trimmed and in lower case: primary, secondary, all-through."""
+    return F.lower(F.trim(as_col(c)))

@@ -94,10 +94,10 @@ def income_decile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pupils with a rate and a current record: rate, persistent, sen_status, fsm_eligible, year_group."""
+    """Pupils with a rate and a current record: rate, persistent, sen_status, fsm_eligible, year_group, gender."""
     rates = pupil_rates(spark, data_dir).where(F.col("rate").isNotNull()).select("pupil_id", "rate", "persistent")
-    return rates.join(current_pupils(spark, data_dir).select("pupil_id", "sen_status", "fsm_eligible", "year_group"),
-                      "pupil_id")
+    attrs = current_pupils(spark, data_dir).select("pupil_id", "sen_status", "fsm_eligible", "year_group", "gender")
+    return rates.join(attrs, "pupil_id")
 
 
 def _rate_by(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
@@ -116,6 +116,11 @@ def attendance_by_fsm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rate_by(spark, data_dir, "fsm_eligible")
 
 
+def attendance_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pupils, mean attendance rate and persistent-absence share per recorded gender code (NULL is a group)."""
+    return _rate_by(spark, data_dir, "gender")
+
+
 def persistent_absence_by_year_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of pupils persistently absent (below 90% attendance) per year group."""
     per = rated_pupils(spark, data_dir).groupBy("year_group").agg(
@@ -160,7 +165,7 @@ FROM (SELECT *, row_number() OVER (ORDER BY income, id) k, count(*) OVER () n FR
 GROUP BY 1
 """
 
-_RATED = f"""(SELECT r.pupil_id, r.rate, r.persistent, p.sen_status, p.fsm_eligible, p.year_group
+_RATED = f"""(SELECT r.pupil_id, r.rate, r.persistent, p.sen_status, p.fsm_eligible, p.year_group, p.gender
   FROM ({register.PUPIL_ATTENDANCE_RATES_SQL}) r JOIN ({records.CURRENT_PUPILS_SQL}) p USING (pupil_id)
   WHERE r.rate IS NOT NULL)"""
 
@@ -174,6 +179,11 @@ SELECT fsm_eligible, CAST(count(*) AS BIGINT) pupils, avg(rate) mean_rate, avg(C
 FROM {_RATED} GROUP BY fsm_eligible
 """
 
+ATTENDANCE_BY_GENDER_SQL = f"""
+SELECT gender, CAST(count(*) AS BIGINT) pupils, avg(rate) mean_rate, avg(CAST(persistent AS DOUBLE)) persistent_share
+FROM {_RATED} GROUP BY gender
+"""
+
 PERSISTENT_ABSENCE_BY_YEAR_GROUP_SQL = f"""
 SELECT year_group, CAST(count(*) AS BIGINT) pupils, CAST(count(*) FILTER (WHERE persistent) AS BIGINT) persistent,
        count(*) FILTER (WHERE persistent) / count(*) AS share

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vizframe.functions.levels import canonical_year_group
+from vizframe.functions.levels import canonical_phase, canonical_year_group
 from vizframe.functions.measures import count_if, is_present
 from vizframe.operators.dedup import drop_copies, latest_version, upsert_latest
 from vizframe.plans import sql_parts as q
@@ -30,8 +30,13 @@ def pupil_version_order() -> list[Column]:
 
 
 def current_pupil_records(versions: DataFrame) -> DataFrame:
-    """One current record per pupil with canonical year group and on_roll."""
-    latest = latest_version(drop_copies(versions, PUPIL_COLUMNS), ["pupil_id"], pupil_version_order())
+    """One current record per pupil with canonical year group and on_roll.
+
+    Versions are hash-partitioned by pupil_id first, so dropping repeated rows
+    and picking the newest version share that one shuffle.
+    """
+    by_pupil = versions.select(*PUPIL_COLUMNS).repartition("pupil_id")
+    latest = latest_version(drop_copies(by_pupil), ["pupil_id"], pupil_version_order())
     return latest.select(
         "pupil_id", "school_id", canonical_year_group("year_group").alias("year_group"), "date_of_birth", "gender",
         "sen_status", "fsm_eligible", "enrolled_on", "left_on", "updated_at",
@@ -139,6 +144,31 @@ def exclusion_summary_by_school(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def exclusions_by_deprivation_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upheld exclusions per hundred pupils in each deprivation decile of the school's area.
+
+    Pupils are counted by the school of their current record, upheld
+    exclusions by the school that excluded.  Both are reduced to one row per
+    school before meeting the school-to-decile map, whose size is the number
+    of schools.  Schools with no matching area, or an area with no decile,
+    form the NULL decile.
+    """
+    pupils = current_pupil_records(read_table(spark, data_dir, "pupils")).groupBy("school_id").agg(
+        F.count(F.lit(1)).alias("pupils"))
+    upheld = current_exclusions(spark, data_dir).where(F.col("status") == "upheld").groupBy("school_id").agg(
+        F.count(F.lit(1)).alias("upheld"))
+    per_school = pupils.join(upheld, "school_id", "full").select(
+        "school_id", F.coalesce("pupils", F.lit(0)).alias("pupils"), F.coalesce("upheld", F.lit(0)).alias("upheld"))
+    areas = read_table(spark, data_dir, "areas").select("area_code", "deprivation_decile")
+    deciles = read_table(spark, data_dir, "schools").select("school_id", "area_code").join(
+        areas, "area_code", "left").select("school_id", "deprivation_decile")
+    per_decile = per_school.join(deciles, "school_id", "left").groupBy("deprivation_decile").agg(
+        F.sum("pupils").cast("bigint").alias("pupils"), F.sum("upheld").cast("bigint").alias("upheld_exclusions"))
+    per_hundred = F.try_divide(F.lit(100.0) * F.col("upheld_exclusions"), F.col("pupils"))
+    return per_decile.select("deprivation_decile", "pupils", "upheld_exclusions",
+                             F.when(F.col("pupils") > 0, per_hundred).alias("per_hundred"))
+
+
 def latest_income(reports: DataFrame) -> DataFrame:
     """Per pupil and tax year the latest usable report (finite amount above 0; ties: greater report_id)."""
     usable = reports.where(is_present("amount") & (F.col("amount") > 0))
@@ -190,7 +220,7 @@ def school_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     areas = read_table(spark, data_dir, "areas").select("area_code", "area_name", "region", "median_income")
     joined = schools.join(areas, "area_code", "left")
     return joined.select("school_id", F.trim("school_name").alias("school_name"),
-                         F.lower(F.trim("phase")).alias("phase"), "area_code", "area_name", "region",
+                         canonical_phase("phase").alias("phase"), "area_code", "area_name", "region",
                          "median_income", "capacity")
 
 
@@ -248,6 +278,17 @@ SELECT school_id,
 FROM ({_CURRENT_EXCLUSIONS}) GROUP BY school_id
 """
 
+EXCLUSIONS_BY_DEPRIVATION_DECILE_SQL = f"""
+WITH p AS (SELECT school_id, count(*) AS pupils FROM ({CURRENT_PUPILS_SQL}) GROUP BY school_id),
+e AS (SELECT school_id, count(*) AS upheld FROM ({_CURRENT_EXCLUSIONS}) WHERE status = 'upheld' GROUP BY school_id),
+s AS (SELECT coalesce(p.school_id, e.school_id) AS school_id, coalesce(pupils, 0) AS pupils,
+             coalesce(upheld, 0) AS upheld FROM p FULL JOIN e ON p.school_id = e.school_id),
+d AS (SELECT sc.school_id, a.deprivation_decile FROM schools sc LEFT JOIN areas a ON sc.area_code = a.area_code)
+SELECT d.deprivation_decile, CAST(sum(pupils) AS BIGINT) AS pupils, CAST(sum(upheld) AS BIGINT) AS upheld_exclusions,
+       CASE WHEN sum(pupils) > 0 THEN 100.0 * sum(upheld) / sum(pupils) END AS per_hundred
+FROM s LEFT JOIN d USING (school_id) GROUP BY d.deprivation_decile
+"""
+
 PUPIL_LATEST_INCOME_SQL = f"""
 SELECT pupil_id, tax_year, report_id, amount, replace(lower(trim(source)), ' ', '_') AS source FROM (
   SELECT *, row_number() OVER (PARTITION BY pupil_id, tax_year ORDER BY reported_at DESC, report_id DESC) rn

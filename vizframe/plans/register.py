@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vizframe.functions.calendar import iso_weekday, term_of, week_start
 from vizframe.functions.keys import code_from_key, latest_then_first_key
+from vizframe.functions.levels import canonical_phase
 from vizframe.functions.measures import count_if, ratio
 from vizframe.functions.register import (
     MARK_CODES, SESSIONS, UNAUTHORISED_CODE, is_absent_code, is_possible_code, is_present_code, normalise_code,
@@ -247,6 +248,23 @@ def school_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.join(areas, "area_code")
 
 
+def attendance_by_school_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance rate per school phase: phase, schools, possible, present, rate.
+
+    Marks are reduced to one row per school first; the phase comes from the
+    schools table (trimmed, lower case), and schools missing from it form the
+    NULL phase.
+    """
+    per_school = marks(spark, data_dir).groupBy("school_id").agg(*session_counts()[:2])
+    phases = read_table(spark, data_dir, "schools").select("school_id", canonical_phase("phase").alias("phase"))
+    per_phase = per_school.join(phases, "school_id", "left").groupBy("phase").agg(
+        F.count(F.lit(1)).alias("schools"),
+        F.sum("possible").cast("bigint").alias("possible"),
+        F.sum("present").cast("bigint").alias("present"),
+    )
+    return per_phase.select("phase", "schools", "possible", "present", ratio("present", "possible").alias("rate"))
+
+
 def area_attendance_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance rate per local area beside its median income and deprivation, for a coloured map.
 
@@ -377,6 +395,14 @@ FROM (SELECT DISTINCT pupil_id FROM p) u LEFT JOIN b USING (pupil_id)
 _SCHOOL_AREAS = """(SELECT s.school_id, a.area_code, a.region, a.median_income, a.deprivation_decile
   FROM schools s JOIN areas a ON s.area_code = a.area_code)"""
 
+ATTENDANCE_BY_SCHOOL_PHASE_SQL = f"""
+SELECT d.phase, CAST(count(*) AS BIGINT) AS schools, CAST(sum(possible) AS BIGINT) AS possible,
+  CAST(sum(present) AS BIGINT) AS present, CASE WHEN sum(possible) > 0 THEN sum(present) / sum(possible) END AS rate
+FROM (SELECT school_id, {_COUNTS} FROM ({COUNTED_MARKS_SQL}) GROUP BY school_id) m
+LEFT JOIN (SELECT school_id, lower(trim(phase)) AS phase FROM schools) d USING (school_id)
+GROUP BY d.phase
+"""
+
 AREA_ATTENDANCE_MAP_SQL = f"""
 SELECT area_code, region, median_income, deprivation_decile, CAST(count(DISTINCT school_id) AS BIGINT) schools,
   CAST(sum(possible) AS BIGINT) possible, CAST(sum(present) AS BIGINT) present,

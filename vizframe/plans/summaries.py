@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vizframe.functions.calendar import previous_academic_year
 from vizframe.functions.levels import SECONDARY_YEAR_GROUPS, YEAR_GROUP_ORDER, canonical_year_group
 from vizframe.functions.measures import clean_in_range, clean_measure, count_if, is_present
 from vizframe.operators import compare, encode, trend
-from vizframe.operators.dedup import drop_copies
+from vizframe.operators.dedup import drop_copies, latest_version
 from vizframe.operators.points import select_view as select_rows
 from vizframe.operators.points import xy_points as project_points
 from vizframe.plans import sql_parts as q
@@ -322,21 +323,29 @@ def approx_binned_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend.binned_median(summaries(spark, data_dir, ["income", "attendance"]), "income", "attendance")
 
 
-def year_over_year_attendance_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pupil's attendance beside the same pupil's attendance in the academic year just before.
+def latest_yearly_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """pupil_id, academic_year, attendance of the latest submitted summary per pupil and year.
 
-    Per pupil and year the latest submitted summary counts.  A pupil has at
-    most a few yearly summaries, so the per-pupil window stays small.
+    Rows are hash-partitioned by pupil_id before repeated rows are dropped, so
+    dropping copies, picking the latest summary and any later per-pupil window
+    all reuse that one shuffle.  A pupil has at most a few yearly summaries,
+    so every window partition stays small.
     """
-    from pyspark.sql import Window
-
-    from vizframe.functions.calendar import previous_academic_year
-    from vizframe.operators.dedup import latest_version
-
-    rows = summaries(spark, data_dir, ["pupil_id", "academic_year", "attendance", "submitted_at"])
+    raw = read_table(spark, data_dir, "pupil_summaries").select(
+        "summary_id", "pupil_id", "academic_year", "attendance", "submitted_at")
+    rows = raw.repartition("pupil_id").distinct()
     counted = latest_version(rows, ["pupil_id", "academic_year"],
                              [F.col("submitted_at").desc(), F.col("summary_id").desc()])
-    present = counted.where(is_present("attendance")).select("pupil_id", "academic_year", "attendance")
+    return counted.select("pupil_id", "academic_year", "attendance")
+
+
+def year_over_year_attendance_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pupil's attendance beside the same pupil's attendance in the academic year just before.
+
+    Per pupil and year the latest submitted summary counts; years whose
+    counted attendance is missing are left out.
+    """
+    present = latest_yearly_attendance(spark, data_dir).where(is_present("attendance"))
     w = Window.partitionBy("pupil_id").orderBy("academic_year")
     prior_year, prior = F.lag("academic_year").over(w), F.lag("attendance").over(w)
     out = present.select(
@@ -358,6 +367,85 @@ FROM k LEFT JOIN c p ON p.pupil_id = k.pupil_id AND p.academic_year = k.prev_yea
 """
 
 
+def cohort_attendance_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pupil's attendance across the academic years, one line per pupil for a spaghetti chart.
+
+    pupil_id, academic_year, attendance, year_index (1 for the pupil's first
+    year with a valid rate), years (how many such years) and change_from_first.
+    Per pupil and year the latest submitted summary counts; a year whose
+    counted attendance is missing or outside 0..100 is left out.
+    """
+    valid = latest_yearly_attendance(spark, data_dir).where(
+        clean_in_range("attendance", low=0.0, high=100.0).isNotNull())
+    ordered = Window.partitionBy("pupil_id").orderBy("academic_year")
+    whole = Window.partitionBy("pupil_id")
+    return valid.select(
+        "pupil_id", "academic_year", "attendance",
+        F.row_number().over(ordered).cast("int").alias("year_index"),
+        F.count(F.lit(1)).over(whole).cast("int").alias("years"),
+        (F.col("attendance") - F.first("attendance").over(ordered)).alias("change_from_first"))
+
+
+COHORT_ATTENDANCE_TRAJECTORY_SQL = f"""
+WITH c AS (
+  SELECT pupil_id, academic_year, attendance FROM (
+    SELECT *, row_number() OVER (PARTITION BY pupil_id, academic_year
+                                 ORDER BY submitted_at DESC, summary_id DESC) rn FROM {q.SUMMARIES})
+  WHERE rn = 1 AND {q.present('attendance')} AND attendance BETWEEN 0 AND 100)
+SELECT pupil_id, academic_year, attendance,
+  CAST(row_number() OVER (PARTITION BY pupil_id ORDER BY academic_year) AS INTEGER) AS year_index,
+  CAST(count(*) OVER (PARTITION BY pupil_id) AS INTEGER) AS years,
+  attendance - first_value(attendance) OVER (PARTITION BY pupil_id ORDER BY academic_year) AS change_from_first
+FROM c
+"""
+
+
+def school_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """school_id and the region of its area (NULL when the area is missing or unknown); one row per school."""
+    areas = read_table(spark, data_dir, "areas").select("area_code", "region")
+    schools = read_table(spark, data_dir, "schools").select("school_id", "area_code")
+    return schools.join(areas, "area_code", "left").select("school_id", "region")
+
+
+def trend_by_region_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A least-squares line of attendance on income per region of the school's area, one facet each.
+
+    The school-to-region map has one row per school, so the planner
+    broadcasts it from its measured size and the summaries are not shuffled
+    for the join; the fit then merges partially per region on each executor.
+    Summaries of schools with no known region form the NULL facet.
+    """
+    rows = summaries(spark, data_dir, ["school_id", "income", "attendance"])
+    faceted = rows.join(school_regions(spark, data_dir), "school_id", "left")
+    return trend.fit_trend(faceted, "income", "attendance", by=["region"])
+
+
+TREND_BY_REGION_FACETS_SQL = f"""
+SELECT region, {q.fit('income', 'attendance')} FROM (
+  SELECT r.region, s.income, s.attendance FROM {q.SUMMARIES} s
+  LEFT JOIN (SELECT sc.school_id, a.region FROM schools sc LEFT JOIN areas a ON sc.area_code = a.area_code) r
+    USING (school_id)
+  WHERE {q.present('income')} AND {q.present('attendance')})
+GROUP BY region
+"""
+
+
+def behaviour_income_density_by_fsm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10 by 10 count grid of behaviour against income per free-meal eligibility, bins shared by both groups."""
+    rows = summaries(spark, data_dir, ["fsm_eligible", "income", "behaviour"])
+    return compare.density_grid(rows, "income", "behaviour", bins=10, by=["fsm_eligible"])
+
+
+BEHAVIOUR_INCOME_DENSITY_BY_FSM_SQL = f"""
+WITH p AS (SELECT fsm_eligible, income, behaviour FROM {q.SUMMARIES}
+           WHERE {q.present('income')} AND {q.present('behaviour')}),
+b AS (SELECT min(income) xlo, max(income) xhi, min(behaviour) ylo, max(behaviour) yhi FROM p)
+SELECT fsm_eligible, {q.bin_of('income', 'xlo', 'xhi')} AS x_bin, {q.bin_of('behaviour', 'ylo', 'yhi')} AS y_bin,
+       CAST(count(*) AS BIGINT) AS n
+FROM p, b GROUP BY ALL
+"""
+
+
 def summaries_quality_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school: raw and distinct rows, and counts of missing or suspect values among distinct rows."""
     raw = read_table(spark, data_dir, "pupil_summaries")

@@ -86,7 +86,9 @@ def income_decile_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = build_observations(spark, data_dir).where(
         F.col("income").isNotNull() & F.col("attendance").isNotNull()).select("id", "income", "attendance")
     ranked = with_position(obs, [F.col("income"), F.col("id")])
-    n = obs.select(F.count(F.lit(1))).scalar()
+    # Positions run 1..n, so the largest is the row count; it is read from the
+    # already numbered rows instead of building the observations a second time.
+    n = ranked.select(F.max("position")).scalar()
     decile = (F.floor(F.lit(10) * (F.col("position") - 1) / n) + 1).cast("int")
     return ranked.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("pupils"), F.min("income").alias("min_income"),

@@ -183,14 +183,15 @@ def weekday_session_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_attendance_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """School weeks whose attendance rate is more than 0.05 below the school's yearly rate."""
-    counted = marks(spark, data_dir)
-    weekly = weekly_rates(counted).select("school_id", "week_start", F.col("rate").alias("week_rate"))
-    yearly = counted.groupBy("school_id").agg(*session_counts()[:2]).select(
-        "school_id", ratio("present", "possible").alias("year_rate"))
-    joined = weekly.join(yearly, "school_id")
+    weekly = weekly_rates(marks(spark, data_dir))
+    # The yearly counts are the sums of the weekly ones: a window over the
+    # weekly rows (one per school and week) avoids a second pass over the marks.
+    school = Window.partitionBy("school_id")
+    year_rate = ratio(F.sum("present").over(school), F.sum("possible").over(school))
+    rated = weekly.select("school_id", "week_start", F.col("rate").alias("week_rate"), year_rate.alias("year_rate"))
     gap = F.col("year_rate") - F.col("week_rate")
-    return joined.where(gap > F.lit(0.05)).select("school_id", "week_start", "week_rate", "year_rate",
-                                                   gap.alias("gap"))
+    return rated.where(gap > F.lit(0.05)).select("school_id", "week_start", "week_rate", "year_rate",
+                                                  gap.alias("gap"))
 
 
 def late_marks_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,30 +209,32 @@ def late_marks_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_absence_streak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pupil's longest run of consecutive absent (A or U) possible sessions and where it starts.
 
-    Gaps and islands: possible sessions are numbered per pupil; within absent
-    sessions, number minus absent rank is constant along a run.  All windows
-    are per pupil, on data already partitioned by pupil.
+    Gaps and islands: possible sessions are numbered per pupil; within the
+    pupil's absent sessions, number minus absent rank is constant along a run.
+    Present sessions fall in one group per pupil of length 0, so a pupil with
+    no absence keeps a row without a join.  Every window and aggregate keys on
+    pupil_id first and reuses the one shuffle of the counted marks.
     """
     possible = marks(spark, data_dir).where(is_possible_code("mark_code"))
     seq = F.row_number().over(Window.partitionBy("pupil_id").orderBy("session_date", "session"))
-    numbered = possible.select("pupil_id", "session_date", "session", "mark_code", seq.alias("seq"))
-    absent = numbered.where(is_absent_code("mark_code"))
-    island = F.col("seq") - F.row_number().over(Window.partitionBy("pupil_id").orderBy("seq"))
-    runs = absent.withColumn("island", island).groupBy("pupil_id", "island").agg(
-        F.count(F.lit(1)).cast("int").alias("length"),
+    numbered = possible.select("pupil_id", "session_date", "session",
+                               is_absent_code("mark_code").alias("absent"), seq.alias("seq"))
+    rank_in_kind = F.row_number().over(Window.partitionBy("pupil_id", "absent").orderBy("seq"))
+    island = F.when(F.col("absent"), F.col("seq") - rank_in_kind)
+    runs = numbered.withColumn("island", island).groupBy("pupil_id", "island").agg(
+        count_if(F.col("absent")).cast("int").alias("length"),
         F.min("seq").alias("start_seq"),
         F.min_by("session_date", F.col("seq")).alias("start_date"),
         F.min_by("session", F.col("seq")).alias("start_session"),
     )
     best = runs.groupBy("pupil_id").agg(
         F.max(F.struct("length", (-F.col("start_seq")).alias("neg_start"), "start_date", "start_session")).alias("b"))
-    pupils = numbered.select("pupil_id").distinct()
-    out = pupils.join(best, "pupil_id", "left")
-    return out.select(
+    found = F.col("b.length") > 0
+    return best.select(
         "pupil_id",
-        F.coalesce(F.col("b.length"), F.lit(0)).cast("int").alias("longest"),
-        F.col("b.start_date").alias("start_date"),
-        F.col("b.start_session").alias("start_session"),
+        F.col("b.length").alias("longest"),
+        F.when(found, F.col("b.start_date")).alias("start_date"),
+        F.when(found, F.col("b.start_session")).alias("start_session"),
     )
 
 

@@ -13,6 +13,7 @@ import os
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vizframe.functions.keys import wall_clock_micros
-from vizframe.functions.register import POSSIBLE_CODES, PRESENT_CODES
+from vizframe.functions.register import MARK_CODES, POSSIBLE_CODES, PRESENT_CODES, SESSIONS
 from vizframe.plans.register import PUPIL_ATTENDANCE_RATES_SQL, usable_marks
 from vizframe.sources.workspace import new_run_dir
 from vizframe.streaming.common import batch_log_writer, latest_from_log, read_stream, run_until_caught_up
@@ -29,25 +30,44 @@ RATE_COLUMNS = ["pupil_id", "possible", "present", "rate"]
 RATE_SCHEMA = "pupil_id long, possible long, present long, rate double"
 MARK_STATE_SCHEMA = "days array<int>, sessions array<string>, stamps array<long>, codes array<string>"
 
+# Tie-break rank of each mark code: alphabetical order, first wins.
+CODE_RANK = {c: i for i, c in enumerate(sorted(MARK_CODES))}
+
 # The state function runs in Python workers.  Shipping this module's functions by
 # value means executors need only pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def merge_pupil_marks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge one pupil's new marks into the counted mark per session and emit the pupil's counts."""
-    new = pd.concat(list(batches), ignore_index=True)[["day", "session", "stamp", "mark_code"]]
+    """Merge one pupil's new marks into the counted mark per session and emit the pupil's counts.
+
+    Of all marks for one day and session the latest recorded counts; on equal
+    time the alphabetically first code.  One lexicographic sort of the
+    pupil's marks (a few hundred) finds them.
+    """
+    new = pd.concat(list(batches), ignore_index=True)
+    days = new["day"].to_numpy(dtype=np.int32)
+    sessions = new["session"].to_numpy(dtype=object)
+    stamps = new["stamp"].to_numpy(dtype=np.int64)
+    codes = new["mark_code"].to_numpy(dtype=object)
     if state.exists:
-        days, sessions, stamps, codes = state.get
-        old = pd.DataFrame({"day": days, "session": sessions, "stamp": stamps, "mark_code": codes})
-        new = pd.concat([old, new], ignore_index=True)
-    # Latest recorded mark per session; on equal time the alphabetically first code.
-    ordered = new.sort_values(["day", "session", "stamp", "mark_code"], ascending=[True, True, False, True])
-    counted = ordered.drop_duplicates(["day", "session"], keep="first")
-    state.update((counted["day"].astype("int32").tolist(), counted["session"].tolist(),
-                  counted["stamp"].astype("int64").tolist(), counted["mark_code"].tolist()))
-    possible = int(counted["mark_code"].isin(POSSIBLE_CODES).sum())
-    present = int(counted["mark_code"].isin(PRESENT_CODES).sum())
+        old_days, old_sessions, old_stamps, old_codes = state.get
+        days = np.concatenate([np.asarray(old_days, dtype=np.int32), days])
+        sessions = np.concatenate([np.asarray(old_sessions, dtype=object), sessions])
+        stamps = np.concatenate([np.asarray(old_stamps, dtype=np.int64), stamps])
+        codes = np.concatenate([np.asarray(old_codes, dtype=object), codes])
+    session_rank = (sessions == SESSIONS[1]).astype(np.int8)
+    code_rank = np.array([CODE_RANK[c] for c in codes], dtype=np.int8)
+    # np.lexsort sorts by its last key first: day, session, newest stamp, first code.
+    order = np.lexsort((code_rank, -stamps, session_rank, days))
+    d, r = days[order], session_rank[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (d[1:] != d[:-1]) | (r[1:] != r[:-1])
+    keep = order[first]
+    kept_codes = codes[keep]
+    state.update((days[keep].tolist(), sessions[keep].tolist(), stamps[keep].tolist(), kept_codes.tolist()))
+    possible = int(np.isin(kept_codes, POSSIBLE_CODES).sum())
+    present = int(np.isin(kept_codes, PRESENT_CODES).sum())
     yield pd.DataFrame({"pupil_id": [key[0]], "possible": [possible], "present": [present],
                         "rate": [present / possible if possible else None]})
 

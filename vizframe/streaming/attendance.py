@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from vizframe.functions.keys import wall_clock_micros
+from vizframe.functions.keys import latest_then_first_key
 from vizframe.functions.register import MARK_CODES, POSSIBLE_CODES, PRESENT_CODES, SESSIONS
 from vizframe.plans.register import PUPIL_ATTENDANCE_RATES_SQL, usable_marks
 from vizframe.sources.workspace import new_run_dir
@@ -28,56 +28,68 @@ from vizframe.streaming.common import batch_log_writer, latest_from_log, read_st
 
 RATE_COLUMNS = ["pupil_id", "possible", "present", "rate"]
 RATE_SCHEMA = "pupil_id long, possible long, present long, rate double"
-MARK_STATE_SCHEMA = "days array<int>, sessions array<string>, stamps array<long>, codes array<string>"
+# Per pupil: the session slot and the packed key of each counted mark.
+MARK_STATE_SCHEMA = "slots array<int>, keys array<long>"
 
-# Tie-break rank of each mark code: alphabetical order, first wins.
-CODE_RANK = {c: i for i, c in enumerate(sorted(MARK_CODES))}
+# Mark codes in alphabetical order: on equal recording time the first of these wins.
+CODES_ALPHABETICAL = sorted(MARK_CODES)
 
 # The state function runs in Python workers.  Shipping this module's functions by
-# value means executors need only pandas, not this package on their path.
+# value means executors need only numpy and pandas, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def packed_marks(raw: DataFrame) -> DataFrame:
+    """Usable raw marks as three numbers: pupil_id, slot and key.
+
+    slot names the half-day session (day number times 2, plus 1 for PM); key
+    packs the recording time and the code so that the largest key of a slot is
+    its counted mark (latest recorded, ties to the alphabetically first code).
+    Packing on the JVM side keeps strings out of the Python exchange and the
+    per-pupil state.
+    """
+    pm = F.when(F.col("session") == F.lit(SESSIONS[1]), F.lit(1)).otherwise(F.lit(0))
+    return usable_marks(raw).select(
+        "pupil_id", (F.unix_date("session_date") * F.lit(2) + pm).cast("int").alias("slot"),
+        latest_then_first_key("recorded_at", "mark_code", CODES_ALPHABETICAL).alias("key"))
+
+
+def codes_of_keys(keys: np.ndarray) -> np.ndarray:
+    """The mark codes packed into keys, as code_from_key does on the JVM side."""
+    position = 8 - np.mod(keys, 8)
+    return np.array(CODES_ALPHABETICAL, dtype=object)[position - 1]
+
+
 def merge_pupil_marks(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge one pupil's new marks into the counted mark per session and emit the pupil's counts.
 
-    Of all marks for one day and session the latest recorded counts; on equal
-    time the alphabetically first code.  One lexicographic sort of the
-    pupil's marks (a few hundred) finds them.
+    The counted mark of a session slot is the one with the largest key.  One
+    lexicographic sort of the pupil's marks (a few hundred) finds them all.
     """
     new = pd.concat(list(batches), ignore_index=True)
-    days = new["day"].to_numpy(dtype=np.int32)
-    sessions = new["session"].to_numpy(dtype=object)
-    stamps = new["stamp"].to_numpy(dtype=np.int64)
-    codes = new["mark_code"].to_numpy(dtype=object)
+    slots = new["slot"].to_numpy(dtype=np.int32)
+    keys = new["key"].to_numpy(dtype=np.int64)
     if state.exists:
-        old_days, old_sessions, old_stamps, old_codes = state.get
-        days = np.concatenate([np.asarray(old_days, dtype=np.int32), days])
-        sessions = np.concatenate([np.asarray(old_sessions, dtype=object), sessions])
-        stamps = np.concatenate([np.asarray(old_stamps, dtype=np.int64), stamps])
-        codes = np.concatenate([np.asarray(old_codes, dtype=object), codes])
-    session_rank = (sessions == SESSIONS[1]).astype(np.int8)
-    code_rank = np.array([CODE_RANK[c] for c in codes], dtype=np.int8)
-    # np.lexsort sorts by its last key first: day, session, newest stamp, first code.
-    order = np.lexsort((code_rank, -stamps, session_rank, days))
-    d, r = days[order], session_rank[order]
+        old_slots, old_keys = state.get
+        slots = np.concatenate([np.asarray(old_slots, dtype=np.int32), slots])
+        keys = np.concatenate([np.asarray(old_keys, dtype=np.int64), keys])
+    # np.lexsort sorts by its last key first: slot, then largest key.
+    order = np.lexsort((-keys, slots))
+    ordered = slots[order]
     first = np.ones(len(order), dtype=bool)
-    first[1:] = (d[1:] != d[:-1]) | (r[1:] != r[:-1])
+    first[1:] = ordered[1:] != ordered[:-1]
     keep = order[first]
-    kept_codes = codes[keep]
-    state.update((days[keep].tolist(), sessions[keep].tolist(), stamps[keep].tolist(), kept_codes.tolist()))
-    possible = int(np.isin(kept_codes, POSSIBLE_CODES).sum())
-    present = int(np.isin(kept_codes, PRESENT_CODES).sum())
+    state.update((slots[keep].tolist(), keys[keep].tolist()))
+    codes = codes_of_keys(keys[keep])
+    possible = int(np.isin(codes, POSSIBLE_CODES).sum())
+    present = int(np.isin(codes, PRESENT_CODES).sum())
     yield pd.DataFrame({"pupil_id": [key[0]], "possible": [possible], "present": [present],
                         "rate": [present / possible if possible else None]})
 
 
 def pupil_rate_updates(raw_stream: DataFrame) -> DataFrame:
     """Update-mode stream of pupil_id, possible, present, rate from a stream of raw marks."""
-    marks = usable_marks(raw_stream).select(
-        "pupil_id", F.unix_date("session_date").alias("day"), "session",
-        wall_clock_micros("recorded_at").alias("stamp"), "mark_code")
-    return marks.groupBy("pupil_id").applyInPandasWithState(
+    return packed_marks(raw_stream).groupBy("pupil_id").applyInPandasWithState(
         merge_pupil_marks, RATE_SCHEMA, MARK_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 

@@ -123,6 +123,27 @@ def attendance_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rate_by(spark, data_dir, "gender")
 
 
+def behaviour_balance_by_year_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Praise against incident events per pupil in each year group, for a diverging bar chart.
+
+    The year group is that of the pupil's current record; every current pupil
+    counts, those without behaviour events as zero.  Events are counted once
+    however often they were resent, and each side is one row per pupil before
+    the join.
+    """
+    pupils = current_pupils(spark, data_dir).select("pupil_id", "year_group")
+    scores = records.behaviour_scores(read_table(spark, data_dir, "behaviour_events")).select(
+        "pupil_id", "praise", "incidents")
+    per = pupils.join(scores, "pupil_id", "left").groupBy("year_group").agg(
+        F.count(F.lit(1)).alias("pupils"),
+        F.coalesce(F.sum("praise"), F.lit(0)).cast("bigint").alias("praise"),
+        F.coalesce(F.sum("incidents"), F.lit(0)).cast("bigint").alias("incidents"))
+    return per.select("year_group", "pupils", "praise", "incidents",
+                      (F.col("praise") / F.col("pupils")).alias("praise_per_pupil"),
+                      (F.col("incidents") / F.col("pupils")).alias("incidents_per_pupil"),
+                      ((F.col("praise") - F.col("incidents")) / F.col("pupils")).alias("balance"))
+
+
 def persistent_absence_by_year_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of pupils persistently absent (below 90% attendance) per year group."""
     per = rated_pupils(spark, data_dir).groupBy("year_group").agg(
@@ -186,6 +207,16 @@ SELECT gender, CAST(count(*) AS BIGINT) pupils, avg(rate) mean_rate, avg(CAST(pe
 FROM {_RATED} GROUP BY gender
 """
 
+BEHAVIOUR_BALANCE_BY_YEAR_GROUP_SQL = f"""
+SELECT year_group, CAST(pupils AS BIGINT) pupils, CAST(praise AS BIGINT) praise, CAST(incidents AS BIGINT) incidents,
+       praise / pupils AS praise_per_pupil, incidents / pupils AS incidents_per_pupil,
+       (praise - incidents) / pupils AS balance
+FROM (SELECT p.year_group, count(*) AS pupils, coalesce(sum(b.praise), 0) AS praise,
+             coalesce(sum(b.incidents), 0) AS incidents
+      FROM ({records.CURRENT_PUPILS_SQL}) p LEFT JOIN ({records.PUPIL_BEHAVIOUR_SCORES_SQL}) b USING (pupil_id)
+      GROUP BY p.year_group)
+"""
+
 PERSISTENT_ABSENCE_BY_YEAR_GROUP_SQL = f"""
 SELECT year_group, CAST(count(*) AS BIGINT) pupils, CAST(count(*) FILTER (WHERE persistent) AS BIGINT) persistent,
        count(*) FILTER (WHERE persistent) / count(*) AS share

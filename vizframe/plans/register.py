@@ -174,6 +174,14 @@ def weekly_attendance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_rates(marks(spark, data_dir))
 
 
+def attendance_calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance rate per school day over the whole register, with its week and weekday, for a calendar heat map."""
+    per = marks(spark, data_dir).groupBy("session_date").agg(*session_counts()[:2])
+    return per.select("session_date", week_start("session_date").alias("week_start"),
+                      iso_weekday("session_date").alias("weekday"), "possible", "present",
+                      ratio("present", "possible").alias("rate"))
+
+
 def weekday_session_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance rate per school, weekday (1 Monday .. 7 Sunday) and session, for a heat map."""
     per = marks(spark, data_dir).groupBy(
@@ -358,6 +366,12 @@ SELECT school_id, week_start, possible, present, {_RATE} AS rate FROM (
   FROM ({COUNTED_MARKS_SQL}) GROUP BY ALL)
 """
 
+ATTENDANCE_CALENDAR_HEATMAP_SQL = f"""
+SELECT session_date, CAST(date_trunc('week', session_date) AS DATE) AS week_start,
+       CAST(isodow(session_date) AS INTEGER) AS weekday, possible, present, {_RATE} AS rate FROM (
+  SELECT session_date, {_COUNTS} FROM ({COUNTED_MARKS_SQL}) GROUP BY session_date)
+"""
+
 WEEKDAY_SESSION_ATTENDANCE_SQL = f"""
 SELECT school_id, weekday, session, possible, present, {_RATE} AS rate FROM (
   SELECT school_id, CAST(isodow(session_date) AS INTEGER) AS weekday, session, {_COUNTS}

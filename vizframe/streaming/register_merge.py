@@ -20,11 +20,14 @@ from vizframe.plans.register import pick_counted, quarantined_marks, usable_mark
 from vizframe.streaming.common import read_stream, run_until_caught_up
 
 MARK_COLUMNS = ["pupil_id", "school_id", "session_date", "session", "mark_code", "recorded_at"]
+# The clean table on disk: counted marks, partitioned by the month of session_date.
+CLEAN_SCHEMA = ("pupil_id long, school_id long, session_date date, session string, mark_code string, "
+                "recorded_at timestamp_ntz, session_month date")
 
 
 def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(table)
+        return spark.read.schema(CLEAN_SCHEMA).parquet(table)
     except AnalysisException:
         return None
 
@@ -35,15 +38,15 @@ def merge_register_batch(spark: SparkSession, table: str, quarantine: str, raw_b
     (quarantined_marks(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
     new = usable_marks(raw_batch).withColumn("session_month", F.trunc("session_date", "month"))
-    # The months a batch touches are few (arrivals are in recording order), so the list is small.
-    months = [r.session_month for r in new.select("session_month").distinct().collect()]
-    if not months:
-        return
     current = _existing(spark, table)
     rows = new
     if current is not None:
-        rows = current.where(F.col("session_month").isin(months)).select(*MARK_COLUMNS, "session_month") \
-            .unionByName(new)
+        # A batch touches few months (arrivals are in recording order).  The
+        # semi-join keeps only those month directories of the clean table; with
+        # the small month list broadcast, Spark prunes the others at scan time.
+        touched = new.select("session_month").distinct()
+        old = current.join(touched, "session_month", "left_semi").select(*MARK_COLUMNS, "session_month")
+        rows = old.unionByName(new)
     merged = pick_counted(rows.repartition("pupil_id").drop("session_month"))
     (merged.withColumn("session_month", F.trunc("session_date", "month")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("session_month").parquet(table))
@@ -61,4 +64,4 @@ def run_register_merge(spark: SparkSession, folder: str, out: str, glob: str | N
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(out, "checkpoint"))
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return spark.read.parquet(table).select(*MARK_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(*MARK_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vizframe.functions.levels import canonical_phase, canonical_year_group
-from vizframe.functions.measures import count_if, is_present
+from vizframe.functions.measures import count_if, is_present, ratio
 from vizframe.operators.dedup import drop_copies, latest_version, upsert_latest
 from vizframe.plans import sql_parts as q
 from vizframe.sources.io import read_table, read_view, write_view
@@ -164,9 +164,8 @@ def exclusions_by_deprivation_decile(spark: SparkSession, data_dir: str) -> Data
         areas, "area_code", "left").select("school_id", "deprivation_decile")
     per_decile = per_school.join(deciles, "school_id", "left").groupBy("deprivation_decile").agg(
         F.sum("pupils").cast("bigint").alias("pupils"), F.sum("upheld").cast("bigint").alias("upheld_exclusions"))
-    per_hundred = F.try_divide(F.lit(100.0) * F.col("upheld_exclusions"), F.col("pupils"))
     return per_decile.select("deprivation_decile", "pupils", "upheld_exclusions",
-                             F.when(F.col("pupils") > 0, per_hundred).alias("per_hundred"))
+                             (F.lit(100.0) * ratio("upheld_exclusions", "pupils")).alias("per_hundred"))
 
 
 def latest_income(reports: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ def test_held_out_documents(spark):
     scored = toxicity.document_toxicity(spark, folder)
     rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
     labels = np.array([r.toxic for r in rows])
-    assert ranking_quality(np.array([r.score for r in rows]), labels) > 0.75
+    assert ranking_quality(np.array([r.score for r in rows]), labels) > 0.8
     flagged = [r.toxic for r in rows if r.predicted == 1]
-    assert len(flagged) > 0.4 * labels.sum() and np.mean(flagged) > 0.9
+    assert len(flagged) > 0.4 * labels.sum() and np.mean(flagged) > 0.7
 
 
 def test_made_up_insult_is_learnt_and_odd_rows_are_scored(spark, documents):

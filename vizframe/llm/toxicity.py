@@ -1,12 +1,12 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are trained, one on the words that are typical of
-toxic texts and one on those typical of ordinary texts.  A window of text (a
+Two zstandard dictionaries are trained, one on the words that tell toxic texts
+from others and one on those that tell ordinary texts.  A window of text (a
 word with the spaces around it) that comes out clearly shorter with the toxic
 dictionary than with the ordinary one is a hit.  Windows are compressed with
 two repeats: a match costs some fixed bytes, which otherwise hide that a short
-word is in a dictionary.  How much shorter it must be,
-and what a number of hits in a text of so many windows means, is calibrated on
+word is in a dictionary.  How many words
+the toxic dictionary holds, how much shorter a hit must be, and what a number of hits in a text of so many windows means, is calibrated on
 labelled texts that the dictionaries have not seen.
 
 The classifier learns from a bounded sample of the labelled rows; every text is
@@ -31,8 +31,9 @@ from vizframe.llm.tables import one_in, read_corpus, sample_step, saved
 
 # At most about so many labelled rows train the classifier.
 LABELLED_ROWS = 16_000
-TYPICAL_WORDS = 64
-# A typical word: log-likelihood ratio of its documents, and how much more frequent it is than in the other class.
+# How many words the toxic dictionary may hold; calibration picks one of these.
+TYPICAL_WORDS = (5, 10, 20, 40, 80)
+# A word tells toxic texts from others by its log-likelihood ratio, and by how much more frequent it is in them.
 LEAST_EVIDENCE = 20.0
 LEAST_RATIO = 4.0
 LEVEL = 3
@@ -53,6 +54,8 @@ class ToxicityModel:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if content else None
+    if dictionary:
+        dictionary.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False)
 
 
@@ -71,25 +74,25 @@ def windows(text: str | None) -> list[str]:
     return WINDOW.findall((text or "").lower())
 
 
-def typical_words(sample: DataFrame) -> dict[int, dict[str, int]]:
-    """For each class (0, 1), words that tell it from the other, with the number of its texts that hold them."""
+def typical_words(sample: DataFrame) -> tuple[list[str], list[str]]:
+    """Words that tell toxic texts from ordinary ones, and the reverse, each by falling evidence."""
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     words = sample.select("toxic", F.explode(F.array_distinct(
         F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")).where("word != ''")
-    counts = words.groupBy("word").agg(*[F.count_if(F.col("toxic") == c).alias(f"n{c}") for c in (0, 1)])
-    found = {}
-    for own in (0, 1):
-        share = {c: (F.col(f"n{c}") + 0.5) / (totals.get(c, 0) + 1) for c in (0, 1)}
-        ratio = share[own] / share[1 - own]
-        evidence = F.col(f"n{own}") * F.log(ratio)
-        rows = (counts.where((ratio >= LEAST_RATIO) & (evidence >= LEAST_EVIDENCE))
-                .orderBy(evidence.desc(), "word").limit(TYPICAL_WORDS).collect())
-        found[own] = {r.word: r[f"n{own}"] for r in rows}
-    return found
+    counts = saved(words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("n1"),
+                                             F.count_if(F.col("toxic") == 0).alias("n0")), "word-counts")
+    found = []
+    for own, other in ((1, 0), (0, 1)):
+        share, others = ((F.col(f"n{c}") + 0.5) / (totals.get(c, 0) + 1) for c in (own, other))
+        evidence = F.col(f"n{own}") * F.log(share / others)
+        rows = (counts.where((share >= LEAST_RATIO * others) & (evidence >= LEAST_EVIDENCE))
+                .orderBy(evidence.desc(), "word").limit(TYPICAL_WORDS[-1]).collect())
+        found.append([r.word for r in rows])
+    return found[0], found[1]
 
 
-def train_dictionary(words: dict[str, int]) -> bytes:
-    """A zstandard dictionary of words given by falling evidence; the best come last, where matches are cheapest.
+def train_dictionary(words: list[str]) -> bytes:
+    """A zstandard dictionary of words, the first of them last, where matches are cheapest.
 
     The library's own trainer wants long samples and leaves most single words out.
     """
@@ -113,6 +116,12 @@ def _features(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(hits)), np.log1p(hits), np.log1p(total)], axis=1)
 
 
+def passage_key(text: Column) -> Column:
+    """One sentence of a text, as a number: the one with the least hash.  Near copies of a text mostly share it."""
+    sentences = F.filter(F.split(text, r"[.\n]"), lambda s: F.length(s) >= 30)
+    return F.coalesce(F.array_min(F.transform(sentences, lambda s: F.xxhash64(s))), F.xxhash64(text))
+
+
 def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
     """Learn from documents (doc_id, text) and labels (doc_id, toxic: 0 or 1), from about `rows` labelled rows.
 
@@ -123,29 +132,34 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     # Bounded by `rows`, whatever the number of labels.
     chosen = known.where(one_in(F.col("doc_id"), sample_step(known.count(), rows)))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
-    sample = saved(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["text"]), "labelled-texts")
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    words = typical_words(sample.where(~calibrates))
-    toxic, ordinary = train_dictionary(words[1]), train_dictionary(words[0])
+    # Of copies and near copies one is enough; many would make the words of one text look typical.
+    sample = saved(texts.join(F.broadcast(chosen), "doc_id").withColumn("passage", passage_key(F.col("text")))
+                   .dropDuplicates(["passage"]), "labelled-texts")
+    calibrates = F.pmod(F.col("passage"), F.lit(3)) == 0
+    telling, usual = typical_words(sample.where(~calibrates))
+    ordinary = train_dictionary(usual)
+    choices = [train_dictionary(telling[:n]) for n in TYPICAL_WORDS]
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gain = gains(toxic, ordinary)
+        gain = [gains(toxic, ordinary) for toxic in choices]
         for batch in batches:
-            found = [np.array([gain[w] for w in windows(t)], int) for t in batch.column(0).to_pylist()]
+            found = [[np.array([g[w] for w in windows(t)], int) for g in gain] for t in batch.column(0).to_pylist()]
+            hits = [[int((own >= m).sum()) for own in each for m in MARGINS] for each in found]
             yield pa.RecordBatch.from_pydict({
-                "hits": pa.array([[int((g >= m).sum()) for m in MARGINS] for g in found], pa.list_(pa.int64())),
-                "total": pa.array([len(g) for g in found], pa.int64()), "toxic": batch.column(1)})
+                "hits": pa.array(hits, pa.list_(pa.int64())),
+                "total": pa.array([len(each[0]) for each in found], pa.int64()), "toxic": batch.column(1)})
 
-    rows_ = sample.where(calibrates).select("text", "toxic").mapInArrow(
+    seen = sample.where(calibrates).select("text", "toxic").mapInArrow(
         counted, "hits array<long>, total long, toxic int").collect()
-    truth = np.array([r.toxic for r in rows_], float)
-    if not rows_ or truth.min() == truth.max():
-        share = np.clip(truth.mean() if rows_ else 0.0, 1e-6, 1 - 1e-6)
-        return ToxicityModel(toxic, ordinary, MARGINS[0], (float(np.log(share / (1 - share))), 0.0, 0.0))
-    hits, total = np.array([r.hits for r in rows_], float), np.array([r.total for r in rows_], float)
-    fits = [(*fit_weights(_features(hits[:, i], total), truth), m) for i, m in enumerate(MARGINS)]
-    weights, _, margin = max(fits, key=lambda fit: fit[1])
-    return ToxicityModel(toxic, ordinary, margin, tuple(weights.tolist()))
+    truth = np.array([r.toxic for r in seen], float)
+    if not seen or truth.min() == truth.max():
+        share = np.clip(truth.mean() if seen else 0.0, 1e-6, 1 - 1e-6)
+        return ToxicityModel(b"", b"", MARGINS[0], (float(np.log(share / (1 - share))), 0.0, 0.0))
+    hits, total = np.array([r.hits for r in seen], float), np.array([r.total for r in seen], float)
+    fits = [fit_weights(_features(own, total), truth) for own in hits.T]
+    best = max(range(len(fits)), key=lambda i: fits[i][1])
+    return ToxicityModel(choices[best // len(MARGINS)], ordinary, MARGINS[best % len(MARGINS)],
+                         tuple(fits[best][0].tolist()))
 
 
 def score_texts(model: ToxicityModel, texts: Iterable[str | None], hit: Cache) -> np.ndarray:

@@ -68,17 +68,21 @@ def fingerprint(found: np.ndarray, band: np.ndarray) -> np.ndarray:
     kept = found[band[(found % np.uint64(LEXICON_SIZE)).astype(np.int64)]]
     own = kept if len(kept) else found
     out = np.zeros((DENSITIES, SUBSETS), np.uint16)
+    draw = mixed(own)
+    subset, rank = (draw % np.uint64(SUBSETS)).astype(np.int64), draw // np.uint64(SUBSETS)
+    # By subset; within each, the terms stay sorted and are hashed with their places.
+    order = np.argsort(subset, kind="stable")
+    own, subset, rank = own[order], subset[order], rank[order]
     for density in range(DENSITIES):
-        draw = mixed(own + np.uint64(density + 1)) % np.uint64(SUBSETS << 2 * density)
-        chosen = np.flatnonzero(draw < SUBSETS)
-        if not len(chosen):
-            continue
-        # By subset; within each, the terms stay sorted and are hashed with their places.
-        chosen = chosen[np.argsort(draw[chosen], kind="stable")]
-        subset = draw[chosen].astype(np.int64)
+        if density:
+            # Each density keeps a quarter of the terms of the one before.
+            kept = rank % np.uint64(4 ** density) == 0
+            own, subset, rank = own[kept], subset[kept], rank[kept]
+        if not len(own):
+            break
         begins = np.flatnonzero(np.r_[True, subset[1:] != subset[:-1]])
-        place = np.arange(len(chosen)) - np.repeat(begins, np.diff(np.r_[begins, len(chosen)]))
-        sums = np.add.reduceat(mixed(own[chosen] ^ mixed(place.astype(np.uint64) + _MIX)), begins)
+        place = np.arange(len(own)) - np.repeat(begins, np.diff(np.r_[begins, len(own)]))
+        sums = np.add.reduceat(mixed(own ^ mixed(place.astype(np.uint64) + _MIX)), begins)
         out[density, subset[begins]] = mixed(sums) % np.uint64(0xFFFF) + np.uint64(1)
     return out
 

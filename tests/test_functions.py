@@ -143,3 +143,10 @@ def test_clean_line_and_skips(spark):
     rows = df.select(csv.clean_line("line").alias("c")).select("c", csv.is_skipped(F.col("c")).alias("s")).collect()
     assert [(r["c"], r["s"]) for r in rows] == [("pupil_id,year_group", False), ("", True), (",,,,,", True),
                                                 ("1,a,", False)]
+
+
+def test_long_quoted_field_of_a_return(spark):
+    # Text made up for this test.
+    long = "x" * 100_000 + '""' * 5_000
+    fields = spark.createDataFrame([(f'1,"{long}",2',)], "line string").select(csv.split_fields(F.col("line"))).first()[0]
+    assert fields == ["1", f'"{long}"', "2"]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 RETURN_FIELDS = ["pupil_id", "year_group", "attendance_pct", "behaviour_points", "exclusions", "household_income"]
 
 # One field after its comma: a double-quoted run ("" inside stands for a quote), or anything up to the next comma.
-_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The quoted part never gives characters back, so fields of any length match without recursion.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _INTEGER = r"^[-+]?[0-9]+$"
 _NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 

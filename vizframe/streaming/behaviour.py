@@ -1,9 +1,10 @@
 """Daily praise and incident counts per school from behaviour events read as a stream.
 
 An event counts only when recorded at most seven days after it occurred, and
-a resent copy counts once.  The watermark on occurred_at (the lateness rule
-plus a day of slack) bounds the state: event ids and open days older than it
-are dropped from the state store.
+a resent copy counts once.  Files may be read in any order: there is no
+watermark, which would drop on-time events that are read after newer ones.  So
+the state keeps every event_id and day; for long streams choose a state store
+on disk (spark.sql.streaming.stateStore.providerClass).
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vizframe.functions.keys import wall_clock_micros
 from vizframe.functions.measures import count_if
 from vizframe.sources.workspace import new_run_dir
 from vizframe.streaming.common import batch_log_writer, latest_from_log, read_stream, run_until_caught_up
@@ -25,10 +25,7 @@ LATENESS_DAYS = 7
 def daily_counts(events: DataFrame) -> DataFrame:
     """Streaming praise, incidents and net points per school and day of occurrence."""
     on_time = events.where(F.col("recorded_at") <= F.col("occurred_at") + F.expr(f"INTERVAL {LATENESS_DAYS} DAYS"))
-    # Watermarks need a TIMESTAMP; the wall-clock reading taken as UTC keeps the order without a time zone.
-    timed = on_time.withColumn("event_time", F.timestamp_micros(wall_clock_micros("occurred_at")))
-    once = (timed.withWatermark("event_time", f"{LATENESS_DAYS + 1} days")
-            .dropDuplicatesWithinWatermark(["event_id"]))
+    once = on_time.dropDuplicates(["event_id"])
     p = F.col("points")
     return once.groupBy("school_id", F.to_date("occurred_at").alias("day")).agg(
         count_if(p > 0).alias("praise"), count_if(p < 0).alias("incidents"),

@@ -105,7 +105,7 @@ def clean_attendance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     write_view(quarantined_marks(raw), f"{run}/quarantine")
     cleaned = clean_register(raw)
     write_view(cleaned, f"{run}/marks")
-    return read_view(spark, f"{run}/marks", cleaned.columns)
+    return read_view(spark, f"{run}/marks", cleaned.schema)
 
 
 def quarantine_attendance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,6 +276,26 @@ def attendance_by_school_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_phase.select("phase", "schools", "possible", "present", ratio("present", "possible").alias("rate"))
 
 
+def attendance_by_area_deprivation_and_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance rate per deprivation decile of the school's area and school phase, for a small-multiple bar chart.
+
+    Marks are reduced to one row per school first.  Sessions of schools missing
+    from the schools table have no phase, and those without a known area no
+    decile; they form groups of their own.
+    """
+    per_school = marks(spark, data_dir).groupBy("school_id").agg(*session_counts()[:2])
+    schools = read_table(spark, data_dir, "schools").select("school_id", "area_code",
+                                                            canonical_phase("phase").alias("phase"))
+    areas = read_table(spark, data_dir, "areas").select("area_code", "deprivation_decile")
+    groups = per_school.join(schools, "school_id", "left").join(areas, "area_code", "left").groupBy(
+        "deprivation_decile", "phase").agg(
+        F.count("school_id").alias("schools"),
+        F.sum("possible").cast("bigint").alias("possible"),
+        F.sum("present").cast("bigint").alias("present"),
+    )
+    return groups.withColumn("rate", ratio("present", "possible"))
+
+
 def area_attendance_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance rate per local area beside its median income and deprivation, for a coloured map.
 
@@ -420,6 +440,17 @@ LEFT JOIN (SELECT school_id, lower(trim(phase)) AS phase FROM schools) d USING (
 GROUP BY d.phase
 """
 
+ATTENDANCE_BY_AREA_DEPRIVATION_AND_PHASE_SQL = f"""
+SELECT a.deprivation_decile, lower(trim(s.phase)) AS phase, CAST(count(DISTINCT m.school_id) AS BIGINT) AS schools,
+  CAST(count(*) FILTER (WHERE mark_code <> 'X') AS BIGINT) AS possible,
+  CAST(count(*) FILTER (WHERE mark_code IN ('P', 'L')) AS BIGINT) AS present,
+  CASE WHEN count(*) FILTER (WHERE mark_code <> 'X') > 0
+       THEN count(*) FILTER (WHERE mark_code IN ('P', 'L')) / count(*) FILTER (WHERE mark_code <> 'X') END AS rate
+FROM ({COUNTED_MARKS_SQL}) m LEFT JOIN schools s ON m.school_id = s.school_id
+LEFT JOIN areas a ON s.area_code = a.area_code
+GROUP BY ALL
+"""
+
 AREA_ATTENDANCE_MAP_SQL = f"""
 SELECT area_code, region, median_income, deprivation_decile, CAST(count(DISTINCT school_id) AS BIGINT) schools,
   CAST(sum(possible) AS BIGINT) possible, CAST(sum(present) AS BIGINT) present,

@@ -91,6 +91,15 @@ def test_robust_line_ignores_gross_outliers(spark):
     assert abs(ols_slope - 2.0) > 1.0           # plain least squares is pulled far away
 
 
+def test_robust_line_keeps_points_with_very_low_y(spark):
+    rng = np.random.default_rng(RNG_SEED)
+    rows = [(float(x), float(90 + 0.1 * x + rng.normal(0, 0.5))) for x in rng.uniform(10, 50, 400)]
+    rows += [(float(x), 5.0) for x in range(20, 30)]
+    out = models.robust_line(_rows(spark, rows, "x double, y double"), "x", "y").collect()[0]
+    assert (out.n, out.kept) == (410, 410)
+    assert out.slope == pytest.approx(0.1, abs=0.03)
+
+
 def test_smoothed_curve_matches_brute_force_kernel(spark):
     rng = np.random.default_rng(RNG_SEED)
     groups = ["a", "b", None]
@@ -149,11 +158,12 @@ def test_kmeans_separates_clear_blobs(spark):
     for label, (cx, cy) in centres.items():
         for _ in range(60):
             rows.append((len(rows), label, float(cx + rng.normal()), float(cy + rng.normal())))
-    rows.append((len(rows), 9, None, 1.0))       # missing feature: left out
+    rows.append((len(rows), 9, None, 50.0))      # missing feature: the other one decides
     df = _rows(spark, rows, "id long, label int, a double, b double")
     got = models.kmeans_clusters(df, ["a", "b"], k=3).collect()
-    assert len(got) == 180
-    pairs = {(r.label, r.cluster) for r in got}
+    assert len(got) == 181
+    assert {r.cluster for r in got if r.label == 9} == {r.cluster for r in got if r.label == 2}
+    pairs = {(r.label, r.cluster) for r in got if r.label != 9}
     assert len(pairs) == 3
     assert len({c for _, c in pairs}) == 3
 
@@ -166,11 +176,11 @@ def test_logistic_scores_predict_held_out_rows(spark):
         group = ["g1", "g2", None][i % 3]
         label = int(x1 + 0.5 * x2 + (0.8 if group == "g1" else 0.0) + rng.normal(0, 0.3) > 0.4)
         rows.append((i, x1, x2, group, label))
-    rows.append((5000, None, 1.0, "g1", 1))      # missing feature: left out
+    rows.append((5000, None, 1.0, "g1", 1))      # missing feature: scored all the same
     df = _rows(spark, rows, "id long, x1 double, x2 double, grp string, label int")
     scored = models.logistic_scores(df, "label", ["x1", "x2"], ["grp"], key="id")
     test = scored.where(F.col("split") == "test").select("label", "prediction").collect()
-    assert scored.count() == 1500
+    assert scored.count() == 1501
     assert 0.15 * 1500 <= len(test) <= 0.25 * 1500
     accuracy = sum(r.label == r.prediction for r in test) / len(test)
     base = max(np.mean([r.label for r in test]), 1 - np.mean([r.label for r in test]))

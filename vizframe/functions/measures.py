@@ -13,14 +13,14 @@ def as_col(c: str | Column) -> Column:
 
 
 def is_present(c: str | Column) -> Column:
-    """True when the value is a finite number; NULL, NaN and +/-infinity are missing."""
-    v = as_col(c).cast("double")
+    """True when the value is a finite number; NULL, NaN, +/-infinity and text that is no number are missing."""
+    v = as_col(c).try_cast("double")
     return v.isNotNull() & ~F.isnan(v) & (v != F.lit(_INF)) & (v != F.lit(-_INF))
 
 
 def clean_measure(c: str | Column) -> Column:
-    """The value as a double, or NULL when it is missing (NULL, NaN or infinite)."""
-    v = as_col(c).cast("double")
+    """The value as a double, or NULL when it is missing (see is_present)."""
+    v = as_col(c).try_cast("double")
     return F.when(is_present(v), v)
 
 

@@ -2,8 +2,9 @@
 
 Scales take their bounds and levels from the whole input so that groups drawn
 side by side stay comparable.  Bounds are scalar subqueries (a min/max
-aggregate with map-side combining), and level lists are bounded arrays, so no
-observation row is shuffled or joined to compute an encoding.
+aggregate with map-side combining), and so are the few levels that have a
+shape.  The levels of a colour without a given order may be any number: they
+are numbered in a table of their own, which is joined to the rows.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from vizframe.functions.levels import SHAPES, shape_for_index
 from vizframe.functions.measures import clean_measure, is_present
 from vizframe.functions.scales import area_radius, unit_position
-
-# Most distinct levels a discrete colour scale accepts; use a continuous scale beyond it.
-MAX_COLOUR_LEVELS = 256
+from vizframe.operators.ranking import with_position
+from vizframe.sources.io import read_view, write_view
+from vizframe.sources.workspace import new_run_dir
 
 
 def measure_bounds(df: DataFrame, col: str) -> tuple[Column, Column]:
@@ -40,27 +41,21 @@ def first_levels(df: DataFrame, col: str, count: int) -> Column:
     return smallest.select(F.sort_array(F.collect_list(col))).scalar()
 
 
-def level_index(df: DataFrame, col: str, order: Sequence[object] | None = None,
-                max_levels: int = MAX_COLOUR_LEVELS) -> Column:
-    """Zero-based level index: position in `order`, else among sorted distinct values.
-
-    A value absent from `order` and a NULL value give NULL.  Without an order,
-    more than `max_levels` distinct values is an error rather than an
-    unbounded level list.
-    """
-    if order is not None:
-        levels = F.array(*[F.lit(v) for v in order])
-    else:
-        found = first_levels(df, col, max_levels + 1)
-        levels = F.when(F.size(found) <= max_levels, found).otherwise(
-            F.raise_error(F.lit(f"more than {max_levels} levels in {col}; use a continuous colour scale")))
-    pos = F.array_position(levels, F.col(col))
+def level_index(col: str, order: Sequence[object]) -> Column:
+    """Zero-based position of a value in `order`; NULL and values absent from it give NULL."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col))
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def colour_column(df: DataFrame, col: str, discrete: bool, order: Sequence[object] | None = None) -> Column:
-    """Level index (discrete) or unit position (continuous) of a column, scaled over df."""
-    return level_index(df, col, order) if discrete else scaled(df, col)
+def numbered_levels(df: DataFrame, col: str) -> DataFrame:
+    """Table of the distinct non-null values of a column (_level) and their zero-based sorted position (_index).
+
+    It is saved, so Spark knows its size and broadcasts it only when small.
+    """
+    distinct = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_level")).distinct()
+    levels = with_position(distinct, [F.col("_level")]).select(
+        "_level", (F.col("position") - 1).cast("int").alias("_index"))
+    return read_view(df.sparkSession, write_view(levels, new_run_dir(df.sparkSession, "levels")), levels.schema)
 
 
 def size_column(df: DataFrame, col: str, r_min: float = 1.0, r_max: float = 6.0) -> Column:
@@ -72,7 +67,7 @@ def shape_column(df: DataFrame, col: str, shapes: Sequence[str] = SHAPES,
                  order: Sequence[object] | None = None) -> Column:
     """Shape by level index; levels past the last shape give 'other'; NULL stays NULL."""
     if order is not None:
-        return shape_for_index(level_index(df, col, order), list(shapes))
+        return shape_for_index(level_index(col, order), list(shapes))
     levels = first_levels(df, col, len(shapes))
     pos = F.array_position(levels, F.col(col))
     index = (F.when(F.col(col).isNull(), F.lit(None).cast("int"))
@@ -82,8 +77,17 @@ def shape_column(df: DataFrame, col: str, shapes: Sequence[str] = SHAPES,
 
 
 def encode_colour(df: DataFrame, col: str, discrete: bool, order: Sequence[object] | None = None) -> DataFrame:
-    """Add colour_index (discrete levels) or colour_pos (continuous unit position)."""
-    return df.withColumn("colour_index" if discrete else "colour_pos", colour_column(df, col, discrete, order))
+    """Add colour_index (discrete levels) or colour_pos (continuous unit position), scaled over df.
+
+    A level's index is its position in `order`, or among the sorted distinct
+    values when no order is given; NULL and values absent from `order` give NULL.
+    """
+    if not discrete:
+        return df.withColumn("colour_pos", scaled(df, col))
+    if order is not None:
+        return df.withColumn("colour_index", level_index(col, order))
+    joined = df.join(numbered_levels(df, col), F.col(col) == F.col("_level"), "left")
+    return joined.withColumn("colour_index", F.col("_index")).drop("_level", "_index")
 
 
 def encode_size(df: DataFrame, col: str, r_min: float = 1.0, r_max: float = 6.0) -> DataFrame:
@@ -110,15 +114,17 @@ def multivariate_view(df: DataFrame, x: str, y: str, colour: str | None = None,
     base = df.where(is_present(x) & is_present(y)).select(
         *keep, clean_measure(x).alias(x), clean_measure(y).alias(y), *extra)
     types = dict(base.dtypes)
+    marks = base
     cols = [F.col(c) for c in (*keep, x, y)]
     if colour is not None:
         discrete = colour_discrete if colour_discrete is not None else types[colour] in ("string", "boolean")
         order = colour_order
         if discrete and order is None and types[colour] == "boolean":
             order = [False, True]
-        cols.append(colour_column(base, colour, discrete, order).alias("colour_index" if discrete else "colour_pos"))
+        marks = encode_colour(base, colour, discrete, order)
+        cols.append(F.col("colour_index" if discrete else "colour_pos"))
     if size is not None:
         cols.append(size_column(base, size).alias("size"))
     if shape is not None:
         cols.append(shape_column(base, shape).alias("shape"))
-    return base.select(*cols)
+    return marks.select(*cols)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from vizframe.functions.measures import as_col
+from vizframe.functions.measures import as_col, clean_measure, is_present
 from vizframe.operators.points import xy_points
 from vizframe.operators.trend import with_bins
 from vizframe.sources.workspace import ensure_checkpoint_dir
@@ -77,24 +77,21 @@ def least_squares(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
 def robust_line(df: DataFrame, x: str, y: str, fence: float = 3.0, epsilon: float = 1.35) -> DataFrame:
     """A line of y on x that resists outliers: n, kept, slope, intercept, scale.
 
-    Points with x or y outside the outer fences (quartile -/+ fence * IQR,
-    from approximate quartiles) are set aside, which removes gross errors such
-    as values a thousand times too large; the rest are fitted with Huber loss,
-    which lowers the weight of the remaining large residuals.
+    Points with x outside the outer fences (quartile -/+ fence * IQR, from
+    approximate quartiles) are set aside: one x a thousand times too large
+    would turn the line, whatever the loss.  The rest are fitted with Huber
+    loss, which lowers the weight of large residuals, so no point is left out
+    for its y.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     pts = training_rows(xy_points(df, x, y))
-    qx = pts.select(F.percentile_approx(x, [0.25, 0.75], 10_000)).scalar()
-    qy = pts.select(F.percentile_approx(y, [0.25, 0.75], 10_000)).scalar()
-
-    def inside(col: str, q: Column) -> Column:
-        iqr = q[1] - q[0]
-        return F.col(col).between(q[0] - F.lit(fence) * iqr, q[1] + F.lit(fence) * iqr)
-
-    kept = pts.where(inside(x, qx) & inside(y, qy))
-    counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(inside(x, qx) & inside(y, qy), 1)).alias("kept"))
+    q = pts.select(F.percentile_approx(x, [0.25, 0.75], 10_000)).scalar()
+    reach = F.lit(fence) * (q[1] - q[0])
+    inside = F.col(x).between(q[0] - reach, q[1] + reach)
+    kept = pts.where(inside)
+    counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(inside, 1)).alias("kept"))
     row = counts.first()
     slope = intercept = scale = None
     if row["kept"] >= 2:
@@ -163,20 +160,32 @@ def sample_per_group(df: DataFrame, by: Sequence[str], target: int, key: str, se
     return kept.withColumn("weight", F.lit(1.0) / fraction).drop("_size", *[f"_g_{b}" for b in by])
 
 
+def with_filled(df: DataFrame, features: Sequence[str], known: DataFrame) -> DataFrame:
+    """Add _filled_<feature>: the feature, or its mean over `known` where it is missing (0 if missing everywhere)."""
+    means = known.agg(*[F.avg(clean_measure(c)).alias(c) for c in features]).first()
+    return df.withColumns({f"_filled_{c}": F.coalesce(clean_measure(c), F.lit(means[c] or 0.0)) for c in features})
+
+
 def kmeans_clusters(df: DataFrame, features: Sequence[str], k: int = 4, seed: int = 11) -> DataFrame:
-    """Add cluster (0..k-1) from k-means on the standardised features (rows with a NULL feature dropped)."""
+    """Add cluster (0..k-1) from k-means on the standardised features.
+
+    Every row gets a cluster.  A missing feature counts as average, so the
+    others decide; in the result it stays missing.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    rows = training_rows(df.dropna(subset=list(features)))
+    saved = training_rows(df)
+    rows = with_filled(saved, features, saved)
+    filled = [f"_filled_{c}" for c in features]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=list(features), outputCol="_raw"),
+        VectorAssembler(inputCols=filled, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
         KMeans(featuresCol="_scaled", predictionCol="cluster", k=k, seed=seed, maxIter=50),
     ])
     model = pipeline.fit(rows)
-    return model.transform(rows).withColumn("cluster", F.col("cluster").cast("int")).drop("_raw", "_scaled")
+    return model.transform(rows).withColumn("cluster", F.col("cluster").cast("int")).drop("_raw", "_scaled", *filled)
 
 
 def logistic_scores(df: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str] = (),
@@ -184,7 +193,9 @@ def logistic_scores(df: DataFrame, label: str, numeric: Sequence[str], categoric
     """Fit a logistic regression on a training share of rows and score every row.
 
     Rows go to the held-out test set by a hash of their key, so the split is
-    reproducible.  Returns the input columns with split ('train' or 'test'),
+    reproducible.  Rows without a label are left out.  A missing numeric
+    feature counts as the mean of the training rows, and a flag beside it lets
+    the model learn what missing means.  Returns the input columns with split ('train' or 'test'),
     probability (of label 1) and prediction.
     """
     from pyspark.ml import Pipeline
@@ -192,17 +203,19 @@ def logistic_scores(df: DataFrame, label: str, numeric: Sequence[str], categoric
     from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = training_rows(df.dropna(subset=[label, *numeric]).withColumn(
+    saved = training_rows(df.dropna(subset=[label]).withColumn(
         "split", F.when(uniform_hash(key, seed) < test_share, F.lit("test")).otherwise(F.lit("train"))))
+    flags = {f"_missing_{c}": (~is_present(c)).cast("double") for c in numeric}
+    rows = with_filled(saved, numeric, saved.where(F.col("split") == "train")).withColumns(flags)
     stages = []
     encoded = []
     for c in categorical:
         stages.append(StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep"))
         stages.append(OneHotEncoder(inputCol=f"_{c}_idx", outputCol=f"_{c}_vec", handleInvalid="keep"))
         encoded.append(f"_{c}_vec")
-    stages.append(VectorAssembler(inputCols=list(numeric), outputCol="_num"))
+    stages.append(VectorAssembler(inputCols=[f"_filled_{c}" for c in numeric], outputCol="_num"))
     stages.append(StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True))
-    stages.append(VectorAssembler(inputCols=["_num_scaled", *encoded], outputCol="_features"))
+    stages.append(VectorAssembler(inputCols=["_num_scaled", *flags, *encoded], outputCol="_features"))
     stages.append(LogisticRegression(featuresCol="_features", labelCol=label, regParam=0.01, maxIter=100,
                                      probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred"))
     model = Pipeline(stages=stages).fit(rows.where(F.col("split") == "train"))

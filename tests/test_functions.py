@@ -2,11 +2,14 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vizframe.functions.levels import canonical_year_group
 from vizframe.functions.register import normalise_code, normalise_session
 from vizframe.operators import compare, encode, trend
+from vizframe.operators.points import xy_points
 from vizframe.sources import returns_csv as csv
+from vizframe.sources.io import load_table, read_view, write_view
 
 
 def _one(spark, rows, schema):
@@ -82,10 +85,40 @@ def test_level_and_shape_cases(spark):
     assert [shapes[c] for c in "abcdefg"] == ["circle", "triangle", "square", "diamond", "cross", "star", "other"]
 
 
-def test_discrete_colour_refuses_too_many_levels(spark):
-    df = spark.range(300).select(F.col("id").cast("string").alias("v"))
-    with pytest.raises(Exception):
-        encode.encode_colour(df, "v", discrete=True).collect()
+def test_discrete_colour_takes_any_number_of_levels(spark):
+    df = spark.range(900).select(F.when(F.col("id") % 3 > 0, F.format_string("v%04d", F.floor(F.col("id") / 3))).alias("v"))
+    got = encode.encode_colour(df, "v", discrete=True).collect()
+    assert len(got) == 900
+    assert all(r.colour_index == (None if r.v is None else int(r.v[1:])) for r in got)
+
+
+def test_text_that_is_no_number_is_missing(spark):
+    df = _one(spark, [("1", "3"), ("2", "5"), ("n/a", "7"), ("3", ""), (None, "1")], "x string, y string")
+    assert [(r.x, r.y) for r in xy_points(df, "x", "y").orderBy("x").collect()] == [(1.0, 3.0), (2.0, 5.0)]
+
+
+def test_views_keep_their_values(spark, tmp_path):
+    groups = ["007", "", "_", "__", "a/b=c", None]
+    df = _one(spark, list(enumerate(groups)), "id int, g string")
+    path = write_view(df, str(tmp_path / "view"), by=["g"])
+    view = read_view(spark, path, df.schema, by=["g"])
+    assert view.schema == df.schema and sorted(view.collect()) == sorted(df.collect())
+    assert [r.id for r in view.where("g = ''").collect()] == [1]
+    # A second run replaces the folder as a whole; an empty view can be read back.
+    write_view(df.where("id < 2"), path, by=["g"])
+    assert sorted(r.g for r in read_view(spark, path, df.schema, by=["g"]).collect()) == ["", "007"]
+    write_view(df.where("id < 0"), path, by=["g"])
+    assert read_view(spark, path, df.schema, by=["g"]).collect() == []
+
+
+def test_csv_with_swapped_header_fails(spark, tmp_path):
+    path = tmp_path / "points.csv"
+    path.write_text("income,attendance\n1,2\n")
+    right, swapped = (StructType.fromDDL(s) for s in ("income double, attendance double",
+                                                      "attendance double, income double"))
+    assert load_table(spark, str(path), "csv", right).collect() == [(1.0, 2.0)]
+    with pytest.raises(Exception, match="(?i)header"):
+        load_table(spark, str(path), "csv", swapped).collect()
 
 
 YEAR_GROUPS = [
@@ -123,6 +156,7 @@ RETURN_LINES = [
     ("4000000000001,Year 5,99,4.5,0,22691", "bad_value"),
     ("4000000000001,Year 5,99,4,-1,22691", "bad_value"),
     ("4000000000001,Year 5,99,4,0,-5", "bad_value"),
+    ('4000000000001,"Year 5"zzz,99,4,0,1', "field_count"),
     ('4000000000001,"Year ""5""",99,4,0,1', None),
 ]
 

@@ -52,8 +52,9 @@ def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_pupil_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the observations table from the raw records and write it; a rebuild replaces it as a whole."""
-    out = write_view(build_observations(spark, data_dir), new_run_dir(spark, "observations"), mode="overwrite")
-    return read_view(spark, out, OBSERVATION_COLUMNS)
+    observations = build_observations(spark, data_dir)
+    out = write_view(observations, new_run_dir(spark, "observations"), mode="overwrite")
+    return read_view(spark, out, observations.schema)
 
 
 def column_profile(obs: DataFrame, columns: list[str]) -> DataFrame:
@@ -157,7 +158,7 @@ def attendance_behaviour_group_view(spark: SparkSession, data_dir: str) -> DataF
     obs = build_observations(spark, data_dir).where(F.col("attendance").isNotNull())
     view = compare_groups(obs, "behaviour", "attendance", by=["year_group", "exclusions"])
     out = write_view(view, new_run_dir(spark, "attendance_behaviour_groups"), by=["year_group"])
-    return read_view(spark, out, view.columns)
+    return read_view(spark, out, view.schema, by=["year_group"])
 
 
 # Reference SQL (DuckDB).

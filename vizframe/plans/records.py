@@ -54,7 +54,7 @@ def current_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
     pupils = read_table(spark, data_dir, "pupils")
     current = current_pupil_records(pupils)
     out = write_view(current, new_run_dir(spark, "current_pupils"))
-    return read_view(spark, out, current.columns)
+    return read_view(spark, out, current.schema)
 
 
 def pupil_school_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,8 +63,9 @@ def ingest_school_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "school_returns")
     write_view(rejected_lines(spark, data_dir), f"{run}/quarantine")
-    out = write_view(ingested_returns(spark, data_dir), f"{run}/returns", by=["term"])
-    return read_view(spark, out, INGESTED_COLUMNS)
+    rows = ingested_returns(spark, data_dir)
+    out = write_view(rows, f"{run}/returns", by=["term"])
+    return read_view(spark, out, rows.schema, by=["term"])
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def load_pupil_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "pupil_summaries_clean")
     cleaned = clean_summaries(read_table(spark, data_dir, "pupil_summaries"))
     write_view(cleaned, out)
-    return read_view(spark, out, cleaned.columns)
+    return read_view(spark, out, cleaned.schema)
 
 
 LOAD_PUPIL_SUMMARIES_SQL = f"""
@@ -484,7 +484,7 @@ def write_view_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = project_points(rows.where(F.col("academic_year") == "2024/25"), "income", "attendance",
                          keep=["summary_id", "year_group"])
     out = write_view(pts, new_run_dir(spark, "points_by_year_group"), by=["year_group"])
-    return read_view(spark, out, ["summary_id", "year_group", "income", "attendance"])
+    return read_view(spark, out, pts.schema, by=["year_group"])
 
 
 WRITE_VIEW_SQL = f"""
@@ -504,12 +504,12 @@ def trend_attendance_income_view(spark: SparkSession, data_dir: str) -> DataFram
     rows = canonical_summaries(spark, data_dir, ["income", "attendance"])
     pts = project_points(rows, "income", "attendance", keep=["summary_id", "year_group"])
     run = new_run_dir(spark, "trend_attendance_income_view")
-    lines_path = write_view(trend.fit_trend(pts, "income", "attendance", by=["year_group"]),
-                            os.path.join(run, "lines"))
-    lines = read_view(spark, lines_path, ["year_group", "n", "slope", "intercept", "r2"])
+    fitted = trend.fit_trend(pts, "income", "attendance", by=["year_group"])
+    lines = read_view(spark, write_view(fitted, os.path.join(run, "lines")), fitted.schema)
     values = trend.values_along(pts, lines, "income", "attendance", ["year_group"], keep=["summary_id"])
     points_path = write_view(values, os.path.join(run, "points"), by=["year_group"])
-    return read_view(spark, points_path, ["summary_id", "year_group", "income", "attendance", "fitted", "residual"])
+    return read_view(spark, points_path, values.schema, by=["year_group"]).select(
+        "summary_id", "year_group", "income", "attendance", "fitted", "residual")
 
 
 TREND_ATTENDANCE_INCOME_VIEW_SQL = f"""
@@ -535,7 +535,7 @@ def colour_size_shape_view(spark: SparkSession, data_dir: str) -> DataFrame:
                                      colour="year_group", size="behaviour", shape="exclusions",
                                      keep=["summary_id"], colour_discrete=True, colour_order=YEAR_GROUP_ORDER)
     out = write_view(marks, new_run_dir(spark, "colour_size_shape_view"), by=["colour_index"])
-    return read_view(spark, out, ["summary_id", "income", "attendance", "colour_index", "size", "shape"])
+    return read_view(spark, out, marks.schema, by=["colour_index"])
 
 
 COLOUR_SIZE_SHAPE_VIEW_SQL = f"""

@@ -5,7 +5,8 @@ pupil_id,year_group,attendance_pct,behaviour_points,exclusions,household_income
 and every later line one pupil.  Lines lose a leading byte-order mark and
 trailing CR and spaces; blank lines and lines of only commas are skipped.
 Fields are split on commas outside double quotes; a quoted field loses its
-quotes and doubled quotes inside become one.
+quotes and doubled quotes inside become one.  A line with text behind a
+closing quote does not split into fields.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ RETURN_FIELDS = ["pupil_id", "year_group", "attendance_pct", "behaviour_points",
 
 # One field after its comma: a double-quoted run ("" inside stands for a quote), or anything up to the next comma.
 # The quoted part never gives characters back, so fields of any length match without recursion.
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf',({_QUOTED}[^,]*|[^,]*)'
 _INTEGER = r"^[-+]?[0-9]+$"
 _NUMBER = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
@@ -121,6 +123,7 @@ def parse_line(cleaned: Column) -> Column:
         return F.struct(*[v.alias(k) for k, v in t.items()], reason.alias("reason"))
 
     def quoted(raw: Column) -> Column:
-        return bind(F.transform(raw, unquote), typed)
+        broken = F.exists(raw, lambda field: F.regexp_like(field, F.lit(f"^{_QUOTED}.")))
+        return bind(F.when(~broken, F.transform(raw, unquote)).otherwise(F.array().cast("array<string>")), typed)
 
     return bind(split_fields(cleaned), quoted)

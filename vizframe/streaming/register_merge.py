@@ -28,7 +28,9 @@ CLEAN_SCHEMA = ("pupil_id long, school_id long, session_date date, session strin
 def _existing(spark: SparkSession, table: str) -> DataFrame | None:
     try:
         return spark.read.schema(CLEAN_SCHEMA).parquet(table)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -17,7 +17,6 @@ from vizframe.plans import records, register
 from vizframe.sources.io import read_table, read_view, write_view
 from vizframe.sources.workspace import new_run_dir
 
-OBSERVATION_COLUMNS = ["id", "income", "attendance", "behaviour", "year_group", "exclusions"]
 MEASURE_COLUMNS = ["income", "attendance", "behaviour", "exclusions"]
 
 # Tax year whose household income describes the 2024/25 school year.

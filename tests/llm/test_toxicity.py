@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from vizframe.llm import toxicity
@@ -43,3 +44,14 @@ def test_no_labels(spark, documents):
     labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
     model = toxicity.train_model(documents, labels)
     assert toxicity.with_toxicity(documents, model).where("toxicity > 0.5").count() == 0
+
+
+def test_every_run_learns_the_same(spark):
+    # Near copies share their first sentence but not the rest, nor the label.  Texts made up for this test.
+    rows = [(i, f"This sentence number {i % 40} is the same in all copies. " + f"awful{i % 3} " * (i % 5), i % 5 // 3)
+            for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    first, again = (toxicity.train_model(d.select("doc_id", "text"), d.select("doc_id", "toxic"))
+                    for d in (docs, docs.orderBy(F.desc("doc_id")).repartition(5)))
+    assert (first.toxic, first.ordinary, first.margin) == (again.toxic, again.ordinary, again.margin)
+    assert all(abs(a - b) < 1e-6 for a, b in zip(first.weights, again.weights))

@@ -133,8 +133,10 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     chosen = known.where(one_in(F.col("doc_id"), sample_step(known.count(), rows)))
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
     # Of copies and near copies one is enough; many would make the words of one text look typical.
-    sample = saved(texts.join(F.broadcast(chosen), "doc_id").withColumn("passage", passage_key(F.col("text")))
-                   .dropDuplicates(["passage"]), "labelled-texts")
+    # It is the one with the smallest doc_id, so that every run learns from the same texts.
+    sample = saved(texts.join(F.broadcast(chosen), "doc_id").groupBy(passage_key(F.col("text")).alias("passage"))
+                   .agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first")).select("passage", "first.*"),
+                   "labelled-texts")
     calibrates = F.pmod(F.col("passage"), F.lit(3)) == 0
     telling, usual = typical_words(sample.where(~calibrates))
     ordinary = train_dictionary(usual)

@@ -61,3 +61,14 @@ def test_odd_rows(documents):
 def test_parts_of_a_document_across_blocks():
     assert mixing.parts_taken(5, 20, [1, 2, 0, 1], 10) == [(0, 5, 1), (5, 15, 2)]
     assert mixing.parts_taken(0, 30, [1, 1, 2], 10) == [(0, 20, 1), (20, 30, 2)]
+    assert mixing.parts_taken(5, 20, [1, 2, 0, 1], 10, 13) == [(0, 5, 1), (5, 8, 2), (8, 15, 1)]
+
+
+def test_sources_smaller_than_a_block_reach_their_targets(spark, monkeypatch):
+    # With few blocks, each is as large beside these sources as in a corpus of billions of words.
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 4)
+    sizes = {"a": 90_000, "b": 300, "c": 9_000, "d": 40_000, None: 1_000}
+    rows = [(100 * i + k, s, "word " * (n // 100)) for i, (s, n) in enumerate(sizes.items()) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets, taken = check(mixing.mix_sources(docs).collect(), docs.collect())
+    assert all(abs(taken[s] - target) <= 1 for s, target in targets.items())

@@ -4,10 +4,11 @@ The words of each source form one long stream, in an order set by a seed, and
 the stream is cut into blocks of equally many words.  The blocks of the mix are
 apportioned by the Sainte-Laguë method: the next block goes to the source with
 the highest quotient target / (2 * blocks so far + 1).  In that order the
-blocks fill the shards of the mix, so each shard gets a whole number of blocks
-from each source, as close to the targets as possible.  Which blocks of a
-source these are is drawn by a seeded hash; a source whose target exceeds its
-size gives every block once before any comes again.
+blocks fill the shards of the mix, so each shard is as close to the targets as
+whole blocks allow.  The last block of each source holds only the words that it
+still lacks, so every source reaches its target, however small it is beside a
+block.  Which blocks of a source these are is drawn by a seeded hash; a source
+whose target exceeds its size gives every block once before any comes again.
 
 There are at most about MOST_BLOCKS blocks, whatever the size of the corpus, so
 everything about blocks is a small table.  Only the documents' places in their
@@ -73,16 +74,18 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def apportion(targets: DataFrame, block_words: Column | float) -> DataFrame:
-    """source, block_number (from 0 within its source) and shard of each block of the mix, by highest quotients."""
-    wanted = F.round(F.sum("target").over(Window.partitionBy()) / block_words)
-    # A source gets its share of blocks, rounded, or at most a few more.
-    seats = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("target") / block_words).cast("long"))
-    quotients = (targets.where("target > 0").withColumn("wanted", wanted)
-                 .select("source", "target", "wanted", F.explode(seats).alias("block_number"))
+    """source, block_number (from 0 within its source), words and shard of each block of the mix, by highest quotients.
+
+    All blocks are whole but the last of each source, which has the words that are left of its target.
+    """
+    words = F.round("target").cast("long")
+    seats = F.sequence(F.lit(0).cast("long"), F.ceil(words / block_words).cast("long") - 1)
+    quotients = (targets.where(words > 0).select("source", "target", F.explode(seats).alias("block_number"))
                  .withColumn("quotient", F.col("target") / (2 * F.col("block_number") + 1)))
     place = F.row_number().over(Window.orderBy(F.desc("quotient"), F.col("source").isNull(), "source"))
-    return (quotients.withColumn("place", place).where(F.col("place") <= F.col("wanted"))
-            .select("source", "block_number", F.floor((F.col("place") - 1) / SHARD_BLOCKS).alias("shard")))
+    left = words - F.col("block_number") * block_words
+    return quotients.select("source", "block_number", F.least(left, F.lit(block_words)).cast("long").alias("words"),
+                            F.floor((place - 1) / SHARD_BLOCKS).alias("shard"))
 
 
 def streams(docs: DataFrame) -> DataFrame:
@@ -105,29 +108,41 @@ def streams(docs: DataFrame) -> DataFrame:
             .select("doc_id", "source", "size", (F.col("before") + F.col("offset")).alias("begin")))
 
 
-def chosen_blocks(targets: DataFrame, block_words: int) -> dict[str | None, list[int]]:
-    """For each source, how often the mix takes each block of its stream; at most about MOST_BLOCKS and one per source."""
-    given = apportion(targets, F.lit(float(block_words))).groupBy(F.col("source").alias("of")).agg(
-        F.count("*").alias("given"))
+def chosen_blocks(targets: DataFrame, block_words: int) -> dict[str | None, tuple[list[int], int]]:
+    """For each source, how often the mix takes each block of its stream, and where it cuts one (-1: nowhere).
+
+    From the cut to the end of its block, words come once less.  There are at most about MOST_BLOCKS blocks and one
+    per source.
+    """
+    given = apportion(targets, float(block_words)).groupBy(F.col("source").alias("of")).agg(
+        F.sum("words").alias("given"))
     quotas = targets.join(given, F.col("source").eqNullSafe(F.col("of"))).withColumn(
         "blocks", F.ceil(F.col("source_size") / block_words))
-    blocks = quotas.select("source", "given", "blocks",
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    # Every full round takes all blocks of a source; the last round takes those drawn first.
-    drawn = F.row_number().over(Window.partitionBy("source").orderBy(
-        F.xxhash64(F.lit(SEED), "source", "block"), "block"))
-    times = F.floor(F.col("given") / F.col("blocks")) + (drawn <= F.col("given") % F.col("blocks")).cast("long")
-    rows = blocks.select("source", F.struct("block", F.least(times, F.lit(MOST_REPEATS)).alias("times")).alias("b")) \
-        .groupBy("source").agg(F.array_sort(F.collect_list("b")).alias("blocks")).collect()
-    return {r.source: [b.times for b in r.blocks] for r in rows}
-
-
-def parts_taken(begin: int, size: int, times: list[int], block_words: int) -> list[tuple[int, int, int]]:
+    begin = F.col("block") * block_words
+    blocks = quotas.select("source", "given", "source_size",
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")) \
+        .withColumn("own", F.least(F.lit(block_words).cast("long"), F.col("source_size") - begin))
+    # Every full round takes all words of a source; the last round takes the blocks drawn first, until it has enough.
+    drawn = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(SEED), "source", "block"), "block")
+    earlier = F.coalesce(F.sum("own").over(drawn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    last = F.col("given") % F.col("source_size") - earlier
+    times = F.floor(F.col("given") / F.col("source_size")) + (last > 0).cast("long")
+    cut = F.when((last > 0) & (last < F.col("own")), begin + last)
+    rows = blocks.select("source", F.struct("block", times.alias("times")).alias("b"), cut.alias("cut")) \
+        .groupBy("source").agg(F.array_sort(F.collect_list("b")).alias("blocks"),
+                               F.coalesce(F.max("cut"), F.lit(-1)).alias("cut")).collect()
+    return {r.source: ([b.times for b in r.blocks], r.cut) for r in rows}
+
+
+def parts_taken(begin: int, size: int, times: list[int], block_words: int, cut: int = -1) -> list[tuple[int, int, int]]:
     """(first word, end, repeats) of the parts of a document that a mix takes, in order."""
     parts: list[tuple[int, int, int]] = []
     at = begin
     while at < begin + size and times:
-        end, repeats = min((at // block_words + 1) * block_words, begin + size), times[at // block_words]
+        block = at // block_words
+        end, repeats = min((block + 1) * block_words, begin + size), times[block]
+        if block == cut // block_words:
+            end, repeats = (min(end, cut), repeats) if at < cut else (end, repeats - 1)
         if repeats and parts and parts[-1][1:] == (at - begin, repeats):
             parts[-1] = (parts[-1][0], end - begin, repeats)
         elif repeats:
@@ -161,7 +176,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     def taken(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sources, sizes, begins = (c.to_pylist() for c in batch.columns)
-            parts = [parts_taken(b, n, times.value.get(s, []), words) for s, n, b in zip(sources, sizes, begins)]
+            chosen = [times.value.get(s, ([], -1)) for s in sources]
+            parts = [parts_taken(b, n, t, words, cut) for n, b, (t, cut) in zip(sizes, begins, chosen)]
             sums = [sum((end - begin) * repeats for begin, end, repeats in p) for p in parts]
             parts = [[dict(zip(("begin", "end", "repeats"), x)) for x in p] for p in parts]
             yield pa.RecordBatch.from_arrays(

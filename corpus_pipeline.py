@@ -28,6 +28,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return with_toxicity(docs, model, score).where(F.col(score) < MOST_TOXIC).drop(score)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """docs and a column `name` that numbers the rows; saved, so that a row keeps its number in all later steps."""
+    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest doc_id.
 
@@ -52,12 +57,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights: documents are left out, cut at block borders, or come twice.
 
-    Rows that share a doc_id are taken alike.
+    Each row is taken by itself, also if it shares its doc_id or has none.
     """
-    parts, copy, of = (free_name(docs, name) for name in ("parts", "copy", "of"))
-    chosen = mix_sources(docs).dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias(of), F.struct("size", "parts").alias(parts))
-    rows = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col(of))).drop(of)
+    parts, copy, row = (free_name(docs, name) for name in ("parts", "copy", "row"))
+    every = numbered(docs, row)
+    chosen = mix_sources(every, row).select(row, F.struct("size", "parts").alias(parts))
+    rows = every.join(chosen, row)
     most = F.array_max(F.transform(F.col(parts)["parts"], lambda p: p["repeats"]))
     copies = rows.where(F.size(F.col(parts)["parts"]) > 0).withColumn(
         copy, F.explode(F.sequence(F.lit(1).cast("long"), most)))

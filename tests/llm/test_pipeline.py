@@ -25,3 +25,13 @@ def test_odd_rows_pass_every_stage(spark, documents):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents, folder).count() > 0
         assert stage(spark, documents.where("false"), folder).count() == 0
+
+
+def test_documents_without_an_id_are_mixed_one_by_one(spark):
+    rows = [(i if i % 2 else None, f"w{i} " * (50 + 7 * i), "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    words = [w for r in mixed for w in r.text.split()]
+    assert len(words) == round(1.5 * sum(50 + 7 * i for i in range(40)))
+    # The target is above the size of the source, so nothing is left out.
+    assert all(50 + 7 * i <= words.count(f"w{i}") <= 2 * (50 + 7 * i) for i in range(40))

@@ -89,23 +89,23 @@ def apportion(targets: DataFrame, block_words: Column | float) -> DataFrame:
 
 
 def streams(docs: DataFrame) -> DataFrame:
-    """docs (doc_id, source, size, draw) and `begin`: the words before each document in its source's stream.
+    """docs (row, doc_id, source, size, draw) and `begin`: the words before each document in its source's stream.
 
     The order within a source is that of `draw`.  Rows are split into ranges of
     this order, so a source of any size is shared by many tasks.
     """
-    order = [F.col("source").isNull(), F.col("source"), F.col("draw"), F.col("doc_id"), F.col("size")]
+    order = [F.col("source").isNull(), F.col("source"), F.col("draw"), F.col("doc_id"), F.col("size"), F.col("row")]
     ranges = saved(docs.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "mix-ranges")
     # One row per range and source in it.
     own = ranges.groupBy("range", "source").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = own.select(F.col("range").alias("of_range"), F.col("source").alias("of"),
                          F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("range", "source").orderBy("draw", "doc_id", "size") \
+    within = Window.partitionBy("range", "source").orderBy("draw", "doc_id", "size", "row") \
         .rowsBetween(Window.unboundedPreceding, -1)
     return (ranges.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(offsets, (F.col("range") == F.col("of_range")) & F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", (F.col("before") + F.col("offset")).alias("begin")))
+            .select("row", "doc_id", "source", "size", (F.col("before") + F.col("offset")).alias("begin")))
 
 
 def chosen_blocks(targets: DataFrame, block_words: int) -> dict[str | None, tuple[list[int], int]]:
@@ -151,7 +151,7 @@ def parts_taken(begin: int, size: int, times: list[int], block_words: int, cut:
     return parts
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Choose the words that a mix takes of each document (doc_id, text, source).
 
     Returns doc_id, size (words), source_size, target (of its source), taken
@@ -160,32 +160,34 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
     Missing texts have no words; a missing source is a source of its own.
     Every row gives a row, also without a doc_id or with a repeated one.
-    Other columns are ignored.  The same rows give the same mix in any order.
+    To tell such rows apart, `row` names a column of whole numbers that comes
+    along.  Other columns are ignored.  The same rows give the same mix in any order.
     """
-    sized = saved(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
+    number = F.col(row) if row else F.lit(None)
+    sized = saved(docs.select(number.cast("long").alias("row"), F.col("doc_id").cast("long"), F.col("source").cast("string"),
                               word_count(F.col("text").cast("string")).alias("size"),
                               F.xxhash64(F.lit(SEED), "doc_id", "text").alias("draw")), "mix-sizes")
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     words = max(LEAST_BLOCK_WORDS, math.ceil(total / MOST_BLOCKS))
     times = docs.sparkSession.sparkContext.broadcast(chosen_blocks(targets, words))
-    schema = StructType.fromDDL("doc_id long, source string, size long, taken long, "
+    schema = StructType.fromDDL("row long, doc_id long, source string, size long, taken long, "
                                 "parts array<struct<begin: long, end: long, repeats: long>>")
     arrow = to_arrow_schema(schema)
 
     def taken(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sources, sizes, begins = (c.to_pylist() for c in batch.columns)
+            rows, ids, sources, sizes, begins = (c.to_pylist() for c in batch.columns)
             chosen = [times.value.get(s, ([], -1)) for s in sources]
             parts = [parts_taken(b, n, t, words, cut) for n, b, (t, cut) in zip(sizes, begins, chosen)]
             sums = [sum((end - begin) * repeats for begin, end, repeats in p) for p in parts]
             parts = [[dict(zip(("begin", "end", "repeats"), x)) for x in p] for p in parts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip((ids, sources, sizes, sums, parts), arrow)], schema=arrow)
+                [pa.array(c, f.type) for c, f in zip((rows, ids, sources, sizes, sums, parts), arrow)], schema=arrow)
 
     return (streams(sized).mapInArrow(taken, schema)
             .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "size", "source_size", "target", "taken", "parts"))
+            .select(*[F.col("row").alias(row)] if row else [], "doc_id", "size", "source_size", "target", "taken", "parts"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ result of each as a Parquet table and hands it to the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vizframe.llm.encoding import load_vocabulary
@@ -36,14 +36,15 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest doc_id.
 
-    Of rows that share a doc_id one stays.  Rows without a doc_id are kept.
+    Only texts count: rows may share a doc_id or have none, which comes after all others.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    copy = free_name(docs, "copy")
-    once = (docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
-            .withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-            .where(F.col(copy) == 1).drop(copy))
-    return once.unionByName(docs.where("doc_id is null"))
+    row = free_name(docs, "row")
+    rows = numbered(docs, row)
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), row).alias("order")
+    first = rows.select(row, order).join(groups, row).groupBy("component_id").agg(F.min("order")[row].alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -35,3 +35,13 @@ def test_documents_without_an_id_are_mixed_one_by_one(spark):
     assert len(words) == round(1.5 * sum(50 + 7 * i for i in range(40)))
     # The target is above the size of the source, so nothing is left out.
     assert all(50 + 7 * i <= words.count(f"w{i}") <= 2 * (50 + 7 * i) for i in range(40))
+
+
+def test_near_copies_go_whatever_their_ids(spark):
+    texts = [" ".join(f"{word}{i}" for word in "abcdefghijklmnopqrst") for i in range(6)]
+    # Different texts under one id, and copies with other ids or none.
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (7, texts[4]),
+            (5, texts[4]), (None, texts[4]), (2, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted(zip(texts, (1, 1, None, None, 5, 2)))

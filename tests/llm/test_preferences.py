@@ -22,3 +22,12 @@ def test_common_turns_are_the_prompt(spark):
     assert (rows[2].prompt, rows[2].chosen, rows[2].rejected) == ("<|user|>\n\n", "", "")
     assert (rows[3].prompt, rows[3].chosen, rows[3].rejected) == ("", "<|user|>\nOnly\n", "")
     assert preference_pairs(chosen.where("false"), rejected.where("false")).count() == 0
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    # All turns are made up for this test.
+    chosen = spark.createDataFrame([(None, 0, "user", "Hi"), (None, 1, "assistant", "Hello!"), (1, 0, "user", "Yes")], COLUMNS)
+    rejected = spark.createDataFrame([(None, 1, "assistant", "No."), (1, 0, "user", "Yes")], COLUMNS)
+    rows = preference_pairs(chosen, rejected).where("conv_id is null").collect()
+    assert sorted((r.prompt, r.chosen, r.rejected) for r in rows) == [
+        ("", "", "<|assistant|>\nNo.\n"), ("", "<|assistant|>\nHello!\n", ""), ("", "<|user|>\nHi\n", "")]

@@ -56,15 +56,20 @@ def preference_pairs(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     rejected_spans.  Conversations that are equal have only a prompt, and one
     that is in one table only has no prompt and an empty other completion.
     Turns without a number come first in a conversation; repeated turns stay,
-    in the order of their roles and texts.  Turns without a conv_id belong to
-    one conversation.  Other columns are ignored.
+    in the order of their roles and texts.  Each turn without a conv_id
+    is a conversation of its own.  Other columns are ignored.
     """
     turns = [t.select("conv_id", F.lit(side).alias("side"), F.struct(
         F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), F.col("role"), F.col("text")).alias("said"))
         for side, t in enumerate((chosen, rejected))]
-    pairs = turns[0].unionByName(turns[1]).groupBy("conv_id").agg(*[
-        F.array_sort(F.collect_list(F.when(F.col("side") == side, F.col("said")))).alias(name)
-        for side, name in enumerate(("chosen", "rejected"))])
+    every = turns[0].unionByName(turns[1])
+    own = [F.when(F.col("side") == side, F.col("said")) for side in (0, 1)]
+    gathered = every.where("conv_id is not null").groupBy("conv_id").agg(
+        *[F.array_sort(F.collect_list(said)).alias(name) for said, name in zip(own, ("chosen", "rejected"))])
+    # There can be any number of turns without a conv_id, so they are never gathered.
+    single = every.where("conv_id is null").select(
+        "conv_id", *[F.array_compact(F.array(said)).alias(name) for said, name in zip(own, ("chosen", "rejected"))])
+    pairs = gathered.unionByName(single)
     cut = pairs.withColumn("prompt_turns", common_turns(F.col("chosen"), F.col("rejected")))
     rest = [F.slice(name, F.col("prompt_turns") + 1, F.size(name)).alias(name) for name in ("chosen", "rejected")]
     return cut.select("conv_id", "prompt_turns", rendered(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt"),

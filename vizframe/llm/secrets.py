@@ -6,7 +6,9 @@ other long string of key characters that looks random: a window slides over
 the string, and the Shannon entropy within it is kept up to date from the
 counts of the character that enters and the one that leaves.  Each character
 class has its own limit.  An allow-list suppresses strings that are known to be
-harmless: words, numbers, dates, paths and identifiers in parts, and samples.
+harmless: numbers, dates, identifiers of a known form, and samples.  Words, also
+joined ones as in paths and names, are told from random letters by their pairs of
+letters, most of which are common in European languages.
 """
 
 from __future__ import annotations
@@ -26,14 +28,29 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-# Bits per character within a window, for strings of hexadecimal digits and for others.
-HEX_BITS = 3.0
-KEY_BITS = 4.0
+# The first pattern that a string matches is its character class.  Beside it, the bits per character that about 99 of
+# 100 random strings of that class reach in a single window.
+CLASS_BITS = (
+    ("^[0-9a-fA-F]+$", 2.85),
+    ("^[^0-9]+$", 3.2),
+    ("^[^A-Z]+$", 3.35),
+    ("^[^a-z]+$", 3.3),
+    ("", 3.6),
+)
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-    r"|^[-_/+=]*(?:[A-Za-z]++|[0-9]++)(?:[-_/+=]++(?:[A-Za-z]++|[0-9]++))*+[-_/+=]*$"
     r"|(?i)example|sample|placeholder|abcdef|012345|123456"
 )
+# Neighbours of which one is a letter at least, and those that are common within words.
+PAIR = "(?=[A-Za-z][A-Za-z0-9]|[0-9][A-Za-z])"
+COMMON_PAIR = (
+    "(?i)(?=a[bcdgilmnprstuvy]|b[aeiloru]|c[aehiklotu]|d[aeiorsu]|e[acdeilmnprstuvx]|f[aefioru]|g[aehiloru]|h[aeiort]"
+    "|i[acdefglmnorstvz]|j[aeou]|k[aeit]|l[adeiloty]|m[abeimopu]|n[acdegiostu]|o[bcdfgilmnoprstuvw]|p[aehiloprt]|qu"
+    "|r[acdeikmnorstuy]|s[acehiopstu]|t[aehiorstuy]|u[bcegilmnprst]|v[aeio]|w[aeiho]|x[pt]|y[os]|z[aeu])"
+)
+# Words have at most this share of uncommon pairs; fewer than FEW_PAIRS say nothing, as in numbers with a short prefix.
+UNCOMMON_SHARE = 0.4
+FEW_PAIRS = 4
 MASK = "[SECRET]"
 SPAN = "array<struct<start: int, kind: int, end: int>>"
 
@@ -80,10 +97,17 @@ def highest_entropy(string: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda state: state["most"])
 
 
+def made_of_words(string: Column) -> Column:
+    """Whether the letters of a string look like words, or are too few to tell."""
+    pairs = F.regexp_count(string, F.lit(PAIR))
+    uncommon = pairs - F.regexp_count(string, F.lit(COMMON_PAIR))
+    return (uncommon < FEW_PAIRS) | (uncommon <= UNCOMMON_SHARE * pairs)
+
+
 def looks_random(string: Column) -> Column:
-    """Whether a candidate string is more random than its character class allows, and is not on the allow-list."""
-    limit = F.when(string.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(KEY_BITS)
-    return F.when(string.rlike(ALLOWED), False).otherwise(highest_entropy(string) >= limit)
+    """Whether a candidate string is as random as its character class can be, and neither words nor on the allow-list."""
+    limit = F.coalesce(*[F.when(string.rlike(pattern), bits) for pattern, bits in CLASS_BITS])
+    return F.when(string.rlike(ALLOWED) | made_of_words(string), False).otherwise(highest_entropy(string) >= limit)
 
 
 def with_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:

@@ -110,32 +110,48 @@ def looks_random(string: Column) -> Column:
     return F.when(string.rlike(ALLOWED) | made_of_words(string), False).otherwise(highest_entropy(string) >= limit)
 
 
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with a space in place of each character within the spans, which are in the order of their starts."""
+
+    def step(state: Column, span: Column) -> Column:
+        at, begin, end = state["at"], span["start"], span["end"]
+        gap = F.substring(text, at + 1, F.greatest(begin - at, F.lit(0)))
+        spaces = F.repeat(F.lit(" "), F.greatest(end - F.greatest(at, begin), F.lit(0)))
+        return F.struct(F.greatest(at, end).alias("at"), F.concat(state["out"], gap, spaces).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(spans, start, step, lambda state: F.concat(
+        state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def with_secrets(docs: DataFrame, name: str = "secrets") -> DataFrame:
     """docs and a column `name`: the spans of all secrets in `text`, by start, then kind.
 
     A span has start, kind (place in KINDS) and end, in characters; end is
-    exclusive.  Strings that overlap a secret of a known form are not reported
-    again for their entropy.  A missing or empty text has no spans.  Every row
+    exclusive.  Entropy counts only in what secrets of a known form leave of a
+    string, so a key that is joined to one is found too.  A missing or empty text has no spans.  Every row
     is kept, with all its columns; a column that is already called `name` is replaced.
 
     Save the result before filtering by its spans: Spark would move the filter,
     and with it a second search, below the first one.
     """
-    every = [lambda _: F.lit(True)] * 3
+    every = [lambda _: F.lit(True)] * 2
     # Each step is a projection of its own, as later ones use its columns more than once.
     rows = docs.drop(name).select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    patterns = (ASSIGNED, ACCESS_KEY, HEXADECIMAL, CANDIDATE)
+    patterns = (ASSIGNED, ACCESS_KEY, HEXADECIMAL)
     matched = rows.select("row", "text", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k)
                                            for k, p in zip(KINDS, patterns)])
     long_values = F.transform(F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(2)),
                               lambda v: F.length(v) >= ASSIGNED_VALUE)
-    wanted = [long_values, *[F.transform(k, each) for k, each in zip(KINDS[1:3], every)],
-              F.transform("entropy", looks_random)]
-    spans = matched.select("row", *[located(F.col("text"), p, F.col(k), w, i).alias(k)
-                                    for i, (k, p, w) in enumerate(zip(KINDS, patterns, wanted))])
-    known = spans.select("row", "entropy", F.concat(*KINDS[:3]).alias("known"))
-    others = F.filter("entropy", lambda e: ~F.exists("known", lambda k: (k["start"] < e["end"]) & (e["start"] < k["end"])))
-    return known.select("row.*", F.array_sort(F.concat("known", others)).alias(name))
+    wanted = [long_values, *[F.transform(k, each) for k, each in zip(KINDS[1:3], every)]]
+    known = matched.select("row", "text", F.array_sort(F.concat(*[
+        located(F.col("text"), p, F.col(k), w, i) for i, (k, p, w) in enumerate(zip(KINDS, patterns, wanted))])).alias("known"))
+    left = known.select("row", "known", blanked(F.col("text"), F.col("known")).alias("text"))
+    strings = left.select("row", "known", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("strings"))
+    others = located(F.col("text"), CANDIDATE, F.col("strings"), F.transform("strings", looks_random), 3)
+    return strings.select("row", "known", others.alias("others")).select(
+        "row.*", F.array_sort(F.concat("known", "others")).alias(name))
 
 
 def described(spans: Column) -> Column:

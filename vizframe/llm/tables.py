@@ -49,6 +49,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, as tuples."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
 def record_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 4096) -> Iterator[pa.RecordBatch]:
     """Arrow batches of at most `size` rows (and at least one batch, so that empty partitions keep their schema)."""
     rows = iter(rows)

@@ -18,11 +18,12 @@ from vizframe.functions.calendar import previous_academic_year
 from vizframe.functions.levels import SECONDARY_YEAR_GROUPS, YEAR_GROUP_ORDER, canonical_year_group
 from vizframe.functions.measures import clean_in_range, clean_measure, count_if, is_present
 from vizframe.operators import compare, encode, trend
+from vizframe.operators.cube import moments, trend_cube
 from vizframe.operators.dedup import drop_copies, latest_version
 from vizframe.operators.points import select_view as select_rows
 from vizframe.operators.points import xy_points as project_points
 from vizframe.plans import sql_parts as q
-from vizframe.sources.io import read_table, read_view, write_view
+from vizframe.sources.io import kept_view, read_table, read_view, write_view
 from vizframe.sources.workspace import new_run_dir
 
 MEASURES = ["income", "attendance", "behaviour"]
@@ -550,3 +551,60 @@ SELECT summary_id, income, attendance, {q.year_group_index('yg')} AS colour_inde
        {q.shape_of_rank('rk')} AS shape
 FROM s CROSS JOIN b LEFT JOIN lv ON s.exclusions = lv.v
 """
+
+
+CHART_FILTERS = ["academic_year", "school_id", "year_group", "fsm_eligible"]
+
+
+def interactive_trend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attendance-on-income line for every choice of year, school, year group and free meals in a chart.
+
+    The summaries are read once, for the finest groups; all sixteen sets of
+    filters are merged from those.
+    """
+    rows = canonical_summaries(spark, data_dir, [*(c for c in CHART_FILTERS if c != "year_group"), "income", "attendance"])
+    points = project_points(rows, "income", "attendance", keep=CHART_FILTERS)
+    return trend_cube(kept_view(moments(points, "income", "attendance", CHART_FILTERS), "trend_moments"), CHART_FILTERS)
+
+
+_FILTERS_SQL = "concat_ws(',', " + ", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CHART_FILTERS) + ")"
+
+INTERACTIVE_TREND_CUBE_SQL = f"""
+WITH p AS (SELECT academic_year, school_id, {q.year_group('year_group')} AS year_group, fsm_eligible, income, attendance
+           FROM {q.SUMMARIES} WHERE {q.present('income')} AND {q.present('attendance')})
+SELECT {_FILTERS_SQL} AS filters, {", ".join(CHART_FILTERS)}, {q.fit('income', 'attendance')}
+FROM p GROUP BY CUBE ({", ".join(CHART_FILTERS)}) HAVING count(*) > 0
+"""
+
+
+def school_attendance_against_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's mean attendance beside what the trend of its pupils' year groups gives for their incomes.
+
+    gap is the difference; standard_error is that of a mean of so many points,
+    for the limits of a funnel chart.
+    """
+    rows = canonical_summaries(spark, data_dir, ["school_id", "income", "attendance"])
+    values = trend.trend_values(rows, "income", "attendance", by=["year_group"], keep=["school_id"])
+    # Counts and sums of squares merge from schools to all, so the points are read once.
+    schools = kept_view(values.where("fitted is not null").groupBy("school_id").agg(
+        F.count(F.lit(1)).alias("points"), F.avg("attendance").alias("attendance_mean"),
+        F.avg("fitted").alias("expected_mean"), F.avg("residual").alias("gap"),
+        F.var_pop("residual").alias("spread")), "school_residuals")
+    points = schools.select(F.sum("points")).scalar()
+    # Residuals of least-squares lines add up to zero, so their overall mean needs no step of its own.
+    squares = schools.select(F.sum(F.col("points") * (F.col("spread") + F.col("gap") * F.col("gap")))).scalar()
+    deviation = F.when(points > 1, F.sqrt(F.try_divide(squares, points - 1)))
+    return schools.select("school_id", "points", "attendance_mean", "expected_mean",
+                          (F.col("attendance_mean") - F.col("expected_mean")).alias("gap"),
+                          (deviation / F.sqrt("points")).alias("standard_error"))
+
+
+SCHOOL_ATTENDANCE_AGAINST_EXPECTED_SQL = f"""
+WITH v AS (SELECT s.school_id, t.attendance, t.fitted, t.residual FROM ({TREND_ATTENDANCE_INCOME_VIEW_SQL}) t
+           JOIN (SELECT DISTINCT summary_id, school_id FROM pupil_summaries) s USING (summary_id)
+           WHERE t.fitted IS NOT NULL),
+d AS (SELECT CASE WHEN count(*) > 1 THEN stddev_samp(residual) END AS s FROM v)
+SELECT school_id, CAST(count(*) AS BIGINT) AS points, avg(attendance) AS attendance_mean, avg(fitted) AS expected_mean,
+       avg(attendance) - avg(fitted) AS gap, any_value(d.s) / sqrt(count(*)) AS standard_error
+FROM v, d GROUP BY school_id
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from vizframe.sources import schemas
+from vizframe.sources.workspace import new_run_dir
 
 
 class SchemaMismatch(ValueError):
@@ -95,3 +96,8 @@ def read_view(spark: SparkSession, path: str, schema: StructType, fmt: str = "pa
     """
     return _with_text_groups(spark.read.format(fmt).schema(schema).load(path), by, _group_text).select(
         *schema.fieldNames())
+
+
+def kept_view(df: DataFrame, job: str) -> DataFrame:
+    """Write df to a new folder of the work folder and read it back, so that later steps do not compute it again."""
+    return read_view(df.sparkSession, write_view(df, new_run_dir(df.sparkSession, job)), df.schema)

@@ -8,13 +8,16 @@ every join is one-to-one on a key without skew.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vizframe.operators.compare import compare_groups
 from vizframe.operators.ranking import with_position
 from vizframe.plans import records, register
-from vizframe.sources.io import read_table, read_view, write_view
+from vizframe.sources.io import kept_view, read_table, read_view, write_view
+from vizframe.sources.store import TableStore
 from vizframe.sources.workspace import new_run_dir
 
 MEASURE_COLUMNS = ["income", "attendance", "behaviour", "exclusions"]
@@ -31,15 +34,19 @@ def current_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.current_pupil_records(read_table(spark, data_dir, "pupils"))
 
 
-def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """id, income, attendance, behaviour, year_group, exclusions for every pupil in the pupil records."""
-    pupils = current_pupils(spark, data_dir).select("pupil_id", "year_group")
-    rates = pupil_rates(spark, data_dir).select("pupil_id", F.col("rate").alias("attendance"))
-    income = (records.latest_income(read_table(spark, data_dir, "income_reports"))
+# The raw tables that observations are built from.
+SOURCES = ["pupils", "attendance_marks", "income_reports", "behaviour_events", "exclusions"]
+
+
+def observations_from(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """id, income, attendance, behaviour, year_group, exclusions for every pupil in the raw pupil records."""
+    pupils = records.current_pupil_records(raw["pupils"]).select("pupil_id", "year_group")
+    rates = register.pupil_rates(register.counted_marks(raw["attendance_marks"])).select(
+        "pupil_id", F.col("rate").alias("attendance"))
+    income = (records.latest_income(raw["income_reports"])
               .where(F.col("tax_year") == INCOME_TAX_YEAR).select("pupil_id", F.col("amount").alias("income")))
-    behaviour = records.behaviour_scores(read_table(spark, data_dir, "behaviour_events")).select(
-        "pupil_id", "net_points")
-    excl = records.exclusion_counts(records.current_exclusion_records(read_table(spark, data_dir, "exclusions")))
+    behaviour = records.behaviour_scores(raw["behaviour_events"]).select("pupil_id", "net_points")
+    excl = records.exclusion_counts(records.current_exclusion_records(raw["exclusions"]))
     excl = excl.select("pupil_id", (F.col("suspensions") + F.col("permanents")).alias("upheld"))
     joined = (pupils.join(rates, "pupil_id", "left").join(income, "pupil_id", "left")
               .join(behaviour, "pupil_id", "left").join(excl, "pupil_id", "left"))
@@ -49,11 +56,62 @@ def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         "year_group", F.coalesce(F.col("upheld"), F.lit(0)).cast("bigint").alias("exclusions"))
 
 
+def build_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return observations_from({name: read_table(spark, data_dir, name) for name in SOURCES})
+
+
+def rebuild_observations(store: TableStore, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Build the stored table `observations` from the raw tables; it replaces the previous one as a whole."""
+    store.publish({"observations": observations_from(raw)})
+    return store.read("observations")
+
+
 def build_pupil_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the observations table from the raw records and write it; a rebuild replaces it as a whole."""
-    observations = build_observations(spark, data_dir)
-    out = write_view(observations, new_run_dir(spark, "observations"), mode="overwrite")
-    return read_view(spark, out, observations.schema)
+    """Build the observations table from the raw records and store it."""
+    store = TableStore(spark, new_run_dir(spark, "observations"))
+    return rebuild_observations(store, {name: read_table(spark, data_dir, name) for name in SOURCES})
+
+
+def touched_pupils(raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> DataFrame:
+    """pupil_id of everyone whose observation a batch may change.
+
+    An exclusion can move to another pupil, so everyone that any version of a
+    touched exclusion names counts.
+    """
+    named = [df.select("pupil_id") for df in batch.values()]
+    if "exclusions" in batch:
+        named.append(raw["exclusions"].join(batch["exclusions"].select("exclusion_id"), "exclusion_id", "left_semi")
+                     .select("pupil_id"))
+    every = named[0]
+    for pupils in named[1:]:
+        every = every.unionByName(pupils)
+    return every.distinct()
+
+
+def update_observations(store: TableStore, raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> DataFrame:
+    """Apply newly arrived rows to the stored observations; returns what changed.
+
+    raw holds all rows that have arrived, those of the batch included.  Only
+    the pupils that the batch names are computed again; the stored table then
+    equals a full rebuild.  The result, also stored as `observation_changes`,
+    has a row per pupil that is new (change 'added') or has another value in
+    any column ('changed').  Applying a batch again changes nothing.
+    """
+    touched = kept_view(touched_pupils(raw, batch), "touched_pupils")
+    own = {name: raw[name].join(touched, "pupil_id", "left_semi") for name in SOURCES}
+    # All versions of an exclusion are needed to tell which one is current.
+    own["exclusions"] = raw["exclusions"].join(own["exclusions"].select("exclusion_id"), "exclusion_id", "left_semi")
+    fresh = kept_view(observations_from(own).join(touched.withColumnRenamed("pupil_id", "id"), "id", "left_semi"),
+                      "touched_observations")
+    before = store.read("observations")
+    values = [c for c in fresh.columns if c != "id"]
+    old = before.select("id", F.struct(*values).alias("old"))
+    compared = fresh.join(old, "id", "left")
+    changes = compared.where(~F.struct(*values).eqNullSafe(F.col("old"))).select(
+        "id", F.when(F.col("old").isNull(), "added").otherwise("changed").alias("change"), *values)
+    untouched = before.join(fresh.select("id"), "id", "left_anti")
+    store.publish({"observations": untouched.unionByName(fresh), "observation_changes": changes})
+    return store.read("observation_changes")
 
 
 def column_profile(obs: DataFrame, columns: list[str]) -> DataFrame:
@@ -152,10 +210,15 @@ def persistent_absence_by_year_group(spark: SparkSession, data_dir: str) -> Data
     return per.withColumn("share", F.col("persistent") / F.col("pupils"))
 
 
+def attendance_behaviour_groups(obs: DataFrame) -> DataFrame:
+    """Attendance against behaviour of observations, per year group and exclusion count."""
+    rated = obs.where(F.col("attendance").isNotNull())
+    return compare_groups(rated, "behaviour", "attendance", by=["year_group", "exclusions"])
+
+
 def attendance_behaviour_group_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attendance against behaviour per year group and exclusion count from built observations; written by year group."""
-    obs = build_observations(spark, data_dir).where(F.col("attendance").isNotNull())
-    view = compare_groups(obs, "behaviour", "attendance", by=["year_group", "exclusions"])
+    view = attendance_behaviour_groups(build_observations(spark, data_dir))
     out = write_view(view, new_run_dir(spark, "attendance_behaviour_groups"), by=["year_group"])
     return read_view(spark, out, view.schema, by=["year_group"])
 

@@ -15,7 +15,8 @@ from vizframe.functions.levels import canonical_phase, canonical_year_group
 from vizframe.functions.measures import count_if, is_present, ratio
 from vizframe.operators.dedup import drop_copies, latest_version, upsert_latest
 from vizframe.plans import sql_parts as q
-from vizframe.sources.io import read_table, read_view, write_view
+from vizframe.sources.io import read_table
+from vizframe.sources.store import TableStore
 from vizframe.sources.workspace import new_run_dir
 
 PUPIL_COLUMNS = ["pupil_id", "school_id", "year_group", "date_of_birth", "gender", "sen_status", "fsm_eligible",
@@ -29,6 +30,14 @@ def pupil_version_order() -> list[Column]:
             F.col("fsm_eligible").asc_nulls_last(), F.col("left_on").asc_nulls_last()]
 
 
+def with_pupil_status(versions: DataFrame) -> DataFrame:
+    """Pupil records with a canonical year group, and on_roll for those who have not left."""
+    return versions.select(
+        "pupil_id", "school_id", canonical_year_group("year_group").alias("year_group"), "date_of_birth", "gender",
+        "sen_status", "fsm_eligible", "enrolled_on", "left_on", "updated_at",
+        F.col("left_on").isNull().alias("on_roll"))
+
+
 def current_pupil_records(versions: DataFrame) -> DataFrame:
     """One current record per pupil with canonical year group and on_roll.
 
@@ -36,11 +45,7 @@ def current_pupil_records(versions: DataFrame) -> DataFrame:
     and picking the newest version share that one shuffle.
     """
     by_pupil = versions.select(*PUPIL_COLUMNS).repartition("pupil_id")
-    latest = latest_version(drop_copies(by_pupil), ["pupil_id"], pupil_version_order())
-    return latest.select(
-        "pupil_id", "school_id", canonical_year_group("year_group").alias("year_group"), "date_of_birth", "gender",
-        "sen_status", "fsm_eligible", "enrolled_on", "left_on", "updated_at",
-        F.col("left_on").isNull().alias("on_roll"))
+    return with_pupil_status(latest_version(drop_copies(by_pupil), ["pupil_id"], pupil_version_order()))
 
 
 def upsert_pupils(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -49,12 +54,21 @@ def upsert_pupils(current: DataFrame, batch: DataFrame) -> DataFrame:
                          pupil_version_order())
 
 
+def update_current_pupils(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Merge a batch of record versions into the stored pupil records and return the current ones.
+
+    The store keeps the newest version of each pupil as it arrived, in the
+    table `pupils`, so batches can come in any order and more than once.
+    """
+    current = store.read("pupils") if "pupils" in store.version().tables else batch.limit(0)
+    store.publish({"pupils": upsert_pupils(current, batch)})
+    return with_pupil_status(store.read("pupils"))
+
+
 def current_pupils(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge pupil record versions into one current record per pupil and write the current table."""
-    pupils = read_table(spark, data_dir, "pupils")
-    current = current_pupil_records(pupils)
-    out = write_view(current, new_run_dir(spark, "current_pupils"))
-    return read_view(spark, out, current.schema)
+    """Merge pupil record versions into one current record per pupil and store the current table."""
+    store = TableStore(spark, new_run_dir(spark, "current_pupils"))
+    return update_current_pupils(store, read_table(spark, data_dir, "pupils"))
 
 
 def pupil_school_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +110,27 @@ def upsert_exclusions(current: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert_latest(current, current_exclusion_records(batch), ["exclusion_id"], exclusion_order())
 
 
+def update_current_exclusions(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Merge a batch of exclusion rows into the stored table `exclusions` and return it; a repeated batch changes nothing."""
+    merged = (upsert_exclusions(store.read("exclusions"), batch) if "exclusions" in store.version().tables
+              else current_exclusion_records(batch))
+    store.publish({"exclusions": merged})
+    return store.read("exclusions")
+
+
 def current_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per exclusion with kind and status normalised."""
+    """One current record per exclusion with kind and status normalised, stored as the current table."""
+    store = TableStore(spark, new_run_dir(spark, "current_exclusions"))
+    return update_current_exclusions(store, read_table(spark, data_dir, "exclusions"))
+
+
+def current_exclusions_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current exclusions of a folder of raw tables, for jobs that go on from them."""
     return current_exclusion_records(read_table(spark, data_dir, "exclusions"))
 
 
 def upheld(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_exclusions(spark, data_dir).where(F.col("status") == "upheld")
+    return current_exclusions_of(spark, data_dir).where(F.col("status") == "upheld")
 
 
 def exclusions_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +155,12 @@ def exclusion_counts(current: DataFrame) -> DataFrame:
 
 def pupil_exclusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pupil's upheld suspensions and permanent exclusions and the sessions lost."""
-    return exclusion_counts(current_exclusions(spark, data_dir))
+    return exclusion_counts(current_exclusions_of(spark, data_dir))
 
 
 def exclusion_summary_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each school's exclusions by final status."""
-    cur = current_exclusions(spark, data_dir)
+    cur = current_exclusions_of(spark, data_dir)
     up = F.col("status") == "upheld"
     susp = up & (F.col("kind") == "suspension")
     return cur.groupBy("school_id").agg(
@@ -155,7 +183,7 @@ def exclusions_by_deprivation_decile(spark: SparkSession, data_dir: str) -> Data
     """
     pupils = current_pupil_records(read_table(spark, data_dir, "pupils")).groupBy("school_id").agg(
         F.count(F.lit(1)).alias("pupils"))
-    upheld = current_exclusions(spark, data_dir).where(F.col("status") == "upheld").groupBy("school_id").agg(
+    upheld = current_exclusions_of(spark, data_dir).where(F.col("status") == "upheld").groupBy("school_id").agg(
         F.count(F.lit(1)).alias("upheld"))
     per_school = pupils.join(upheld, "school_id", "full").select(
         "school_id", F.coalesce("pupils", F.lit(0)).alias("pupils"), F.coalesce("upheld", F.lit(0)).alias("upheld"))

@@ -24,6 +24,7 @@ from vizframe.operators.points import select_view as select_rows
 from vizframe.operators.points import xy_points as project_points
 from vizframe.plans import sql_parts as q
 from vizframe.sources.io import kept_view, read_table, read_view, write_view
+from vizframe.sources.store import TableStore
 from vizframe.sources.workspace import new_run_dir
 
 MEASURES = ["income", "attendance", "behaviour"]
@@ -484,8 +485,9 @@ def write_view_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = canonical_summaries(spark, data_dir, ["academic_year", "income", "attendance"])
     pts = project_points(rows.where(F.col("academic_year") == "2024/25"), "income", "attendance",
                          keep=["summary_id", "year_group"])
-    out = write_view(pts, new_run_dir(spark, "points_by_year_group"), by=["year_group"])
-    return read_view(spark, out, pts.schema, by=["year_group"])
+    store = TableStore(spark, new_run_dir(spark, "points_by_year_group"))
+    store.publish({"points": pts}, by={"points": ["year_group"]})
+    return store.read("points")
 
 
 WRITE_VIEW_SQL = f"""
@@ -524,17 +526,22 @@ FROM p LEFT JOIN f ON p.year_group IS NOT DISTINCT FROM f.year_group
 """
 
 
-def colour_size_shape_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def colour_size_shape_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mark per 2024/25 summary: income against attendance, colour by year group, size by behaviour,
-    shape by exclusions, written with one directory per colour.
+    shape by exclusions.
 
     Every scale is taken over the marks themselves (the year's summaries with
     both income and attendance present), so the view is self-consistent.
     """
     rows = canonical_summaries(spark, data_dir, ["academic_year", "income", "attendance", "behaviour", "exclusions"])
-    marks = encode.multivariate_view(rows.where(F.col("academic_year") == "2024/25"), "income", "attendance",
-                                     colour="year_group", size="behaviour", shape="exclusions",
-                                     keep=["summary_id"], colour_discrete=True, colour_order=YEAR_GROUP_ORDER)
+    return encode.multivariate_view(rows.where(F.col("academic_year") == "2024/25"), "income", "attendance",
+                                    colour="year_group", size="behaviour", shape="exclusions",
+                                    keep=["summary_id"], colour_discrete=True, colour_order=YEAR_GROUP_ORDER)
+
+
+def colour_size_shape_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks of colour_size_shape_marks, written with one directory per colour."""
+    marks = colour_size_shape_marks(spark, data_dir)
     out = write_view(marks, new_run_dir(spark, "colour_size_shape_view"), by=["colour_index"])
     return read_view(spark, out, marks.schema, by=["colour_index"])
 

@@ -12,7 +12,7 @@ from vizframe.sources import schemas
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
-                files_per_batch: int | None = None) -> DataFrame:
+                files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of a raw table's rows from a folder of Parquet files, with the table's fixed schema.
 
     Files in sub-folders are found too.  `glob` limits the files read (for
@@ -23,6 +23,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     return reader.parquet(folder)
 
 

@@ -1,69 +1,60 @@
 """Keeping the clean register current by merging arrival batches of raw marks.
 
-The clean table is partitioned by the month of session_date.  A batch of
-marks (rising recorded_at) touches few months, mostly the latest: the merge
-reads only those months, keeps the latest mark per pupil, date and session
-over old and new rows, and replaces just those month directories.  A later
-recorded_at always wins, so applying a batch twice changes nothing; the
-stream's checkpoint makes a restart resume at the first batch not committed.
+Each batch is reduced to the latest mark per pupil, date and session and added
+to the stored table `marks`, so its cost depends on the batch and not on what
+is stored.  Readers take the latest mark over all parts; a later recorded_at
+always wins, whatever order the batches come in.  Now and then the parts are
+merged into one.
+
+A batch becomes visible by one entry in the store's log that also holds its
+number.  If a run stops before the entry, nothing of the batch is visible and
+the stream delivers it again; if it stops after, the number shows that the
+batch is in.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vizframe.plans.register import pick_counted, quarantined_marks, usable_marks
+from vizframe.sources.store import TableStore
 from vizframe.streaming.common import read_stream, run_until_caught_up
 
-MARK_COLUMNS = ["pupil_id", "school_id", "session_date", "session", "mark_code", "recorded_at"]
-# The clean table on disk: counted marks, partitioned by the month of session_date.
-CLEAN_SCHEMA = ("pupil_id long, school_id long, session_date date, session string, mark_code string, "
-                "recorded_at timestamp_ntz, session_month date")
+# So many parts are merged into one.
+MOST_PARTS = 16
+BATCH_BYTES = 8 << 30
 
 
-def _existing(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(CLEAN_SCHEMA).parquet(table)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+def current_marks(store: TableStore) -> DataFrame:
+    """The latest stored mark per pupil, date and session."""
+    return pick_counted(store.read("marks").repartition("pupil_id"))
 
 
-def merge_register_batch(spark: SparkSession, table: str, quarantine: str, raw_batch: DataFrame,
-                         batch_id: int) -> None:
-    """Upsert one batch of raw marks into the clean table and log its unusable rows."""
-    (quarantined_marks(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine))
-    new = usable_marks(raw_batch).withColumn("session_month", F.trunc("session_date", "month"))
-    current = _existing(spark, table)
-    rows = new
-    if current is not None:
-        # A batch touches few months (arrivals are in recording order).  The
-        # semi-join keeps only those month directories of the clean table; with
-        # the small month list broadcast, Spark prunes the others at scan time.
-        touched = new.select("session_month").distinct()
-        old = current.join(touched, "session_month", "left_semi").select(*MARK_COLUMNS, "session_month")
-        rows = old.unionByName(new)
-    merged = pick_counted(rows.repartition("pupil_id").drop("session_month"))
-    (merged.withColumn("session_month", F.trunc("session_date", "month")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("session_month").parquet(table))
+def merge_register_batch(store: TableStore, raw_batch: DataFrame, batch_id: int) -> None:
+    """Add one batch of raw marks to the stored register and its unusable rows to the table `quarantine`."""
+    before = store.version()
+    if before.batch is not None and batch_id <= before.batch:
+        return
+    store.publish({"marks": pick_counted(usable_marks(raw_batch).repartition("pupil_id")),
+                   "quarantine": quarantined_marks(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("long"))},
+                  append=True, batch=batch_id)
+    if len(store.version().tables["marks"].folders) >= MOST_PARTS:
+        store.publish({"marks": current_marks(store)})
 
 
 def run_register_merge(spark: SparkSession, folder: str, out: str, glob: str | None = None,
-                       files_per_batch: int = 1) -> DataFrame:
-    """Merge every arrived file of raw marks in `folder`, in arrival order, into the table under `out`."""
-    table, quarantine = os.path.join(out, "marks"), os.path.join(out, "quarantine")
-    stream = read_stream(spark, folder, "attendance_marks", glob, files_per_batch)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_register_batch(spark, table, quarantine, batch, batch_id)
-
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(out, "checkpoint"))
-             .trigger(availableNow=True).start())
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Merge every new file of raw marks in `folder` into the store under `out`; returns the clean register.
+
+    Batches take about `batch_bytes` of files each.  A run with the same `out`
+    goes on after the last batch that an earlier one merged.
+    """
+    store = TableStore(spark, os.path.join(out, "store"))
+    stream = read_stream(spark, folder, "attendance_marks", glob, bytes_per_batch=batch_bytes)
+    query = (stream.writeStream.foreachBatch(lambda batch, batch_id: merge_register_batch(store, batch, batch_id))
+             .option("checkpointLocation", os.path.join(out, "checkpoint")).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(table).select(*MARK_COLUMNS)
+    return current_marks(store)

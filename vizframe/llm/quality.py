@@ -2,13 +2,14 @@
 
 A text is rejected by the first rule that it breaks; later rules are not
 evaluated for it.  Which rule comes first does not change what is kept, only
-the work: each rule is timed on a sample of the texts, where its share of
-rejections is measured too, and rules with more rejections per second go first.
+the work: a rule's cost is estimated by the functions that it applies to a text,
+its share of rejections is measured on a sample, and rules with more rejections
+per cost go first.
 """
 
 from __future__ import annotations
 
-import time
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,21 +80,17 @@ RULES = {
 }
 
 
-def order_rules(docs: DataFrame, rules: dict = RULES, sampled: int = SAMPLED_DOCUMENTS) -> list[str]:
-    """Names of the rules by falling rejections per second, measured on about `sampled` documents (doc_id, text)."""
-    sample = saved(docs.where(one_in(F.col("doc_id"), sample_step(docs.count(), sampled))).select("text"), "rule-sample")
+def cost(rule: Column) -> int:
+    """How many functions a rule applies; a measured time would order the rules differently in each run."""
+    return len(re.findall(r"\w\(", str(rule)))
 
-    def measured(rule: Column) -> tuple[int, float]:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
-        return rejected, time.perf_counter() - began
 
+def order_rules(docs: DataFrame, rules: dict = RULES, sampled: int = SAMPLED_DOCUMENTS) -> list[str]:
+    """Names of the rules by falling rejections per cost, counted on about `sampled` documents (doc_id, text)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    measured(F.length(text) < 0)
-    # What a job costs without any rule is not the rule's.
-    idle = measured(F.length(text) < 0)[1]
-    found = {name: measured(rule(text)) for name, rule in rules.items()}
-    return sorted(found, key=lambda name: -found[name][0] / max(found[name][1] - idle, 0.001))
+    sample = docs.where(one_in(F.col("doc_id"), sample_step(docs.count(), sampled)))
+    rejected = sample.agg(*[F.count_if(rule(text)).alias(name) for name, rule in rules.items()]).first()
+    return sorted(rules, key=lambda name: (-rejected[name] / cost(rules[name](text)), name))
 
 
 def rejected_by(text: Column, order: list[str], rules: dict = RULES) -> Column:
@@ -142,12 +139,16 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Measures of every document's text, whether it fails the basic limits, and whether it is kept."""
+    """Measures of every document's text, whether it fails the basic limits, and whether it is kept.
+
+    The result is saved: Spark would repeat all measures inside a filter on it.
+    """
     docs = read_corpus(spark, folder).select("doc_id", "text")
     order = order_rules(docs)
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT))
-    return with_measures(docs).withColumn("base_failed", failed).withColumn(
-        "rejected_by", F.when(~F.col("base_failed"), rejected_by(F.col("text"), order))).select(
+    judged = with_measures(docs).withColumn("base_failed", failed).withColumn(
+        "rejected_by", F.when(~F.col("base_failed"), rejected_by(F.col("text"), order)))
+    return saved(judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by")
+        (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by"), "quality")

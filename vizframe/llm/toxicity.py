@@ -1,13 +1,16 @@
 """Toxicity scores by compression distance.
 
-Two zstandard dictionaries are trained, one on the words that tell toxic texts
-from others and one on those that tell ordinary texts.  A window of text (a
-word with the spaces around it) that comes out clearly shorter with the toxic
-dictionary than with the ordinary one is a hit.  Windows are compressed with
-two repeats: a match costs some fixed bytes, which otherwise hide that a short
-word is in a dictionary.  How many words
-the toxic dictionary holds, how much shorter a hit must be, and what a number of hits in a text of so many windows means, is calibrated on
-labelled texts that the dictionaries have not seen.
+Two zstandard dictionaries are trained on labelled texts.  Both hold the words
+that are common in all texts; the toxic one also holds the words that tell toxic
+texts from others.  A window of text (a word with the spaces around it) that
+comes out clearly shorter with the toxic dictionary is a hit.  Parts of words
+match too, so other endings and compounds of an insult are found.  Windows are
+compressed with two repeats: a match costs some fixed bytes, which otherwise
+hide that a short word is in a dictionary.
+
+How telling a word must be to enter the toxic dictionary, how much shorter a hit
+must be, and what a number of hits in a text of so many windows means, is
+calibrated on labelled texts that the dictionaries have not seen.
 
 The classifier learns from a bounded sample of the labelled rows; every text is
 scored as a whole.  Windows repeat, so each task compresses a window only once.
@@ -31,20 +34,23 @@ from vizframe.llm.tables import one_in, read_corpus, sample_step, saved
 
 # At most about so many labelled rows train the classifier.
 LABELLED_ROWS = 16_000
-# How many words the toxic dictionary may hold; calibration picks one of these.
-TYPICAL_WORDS = (5, 10, 20, 40, 80)
-# A word tells toxic texts from others by its log-likelihood ratio, and by how much more frequent it is in them.
-LEAST_EVIDENCE = 20.0
+# So many words that are common in all texts are in both dictionaries.
+COMMON_WORDS = 1500
+# A word tells toxic texts from others by its log-likelihood ratio, and by how much more frequent it is in them;
+# calibration picks one of these limits of the first.
+LEAST_EVIDENCE = (20.0, 12.0, 8.0)
 LEAST_RATIO = 4.0
-LEVEL = 3
-MARGINS = range(1, 7)
+MARGINS = range(1, 9)
+# Search that finds matches of four bytes anywhere in a dictionary.
+SEARCH = {"window_log": 17, "chain_log": 17, "hash_log": 17, "search_log": 6, "min_match": 4,
+          "strategy": zstandard.STRATEGY_GREEDY, "write_content_size": False, "write_dict_id": False}
 
 WINDOW = re.compile(r"[^\W_]+")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries, the bytes by which a hit is shorter, and the weights of (1, log hits, log windows)."""
+    """Dictionaries, the bytes by which a hit is shorter, and the weights of (1, log hits, log windows if any is a hit)."""
 
     toxic: bytes
     ordinary: bytes
@@ -54,9 +60,8 @@ class ToxicityModel:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if content else None
-    if dictionary:
-        dictionary.precompute_compress(level=LEVEL)
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=dictionary, write_content_size=False, write_dict_id=False)
+    return zstandard.ZstdCompressor(dict_data=dictionary,
+                                    compression_params=zstandard.ZstdCompressionParameters(**SEARCH))
 
 
 def gains(toxic: bytes, ordinary: bytes) -> Cache:
@@ -74,29 +79,32 @@ def windows(text: str | None) -> list[str]:
     return WINDOW.findall((text or "").lower())
 
 
-def typical_words(sample: DataFrame) -> tuple[list[str], list[str]]:
-    """Words that tell toxic texts from ordinary ones, and the reverse, each by falling evidence."""
+def typical_words(sample: DataFrame) -> tuple[list[tuple[str, float]], list[str]]:
+    """Words that tell toxic texts from others, with their evidence, and the most common other words.
+
+    Both come from the bounded sample of labelled texts, the best first.
+    """
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     words = sample.select("toxic", F.explode(F.array_distinct(
         F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("word")).where("word != ''")
-    counts = saved(words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("n1"),
-                                             F.count_if(F.col("toxic") == 0).alias("n0")), "word-counts")
-    found = []
-    for own, other in ((1, 0), (0, 1)):
-        share, others = ((F.col(f"n{c}") + 0.5) / (totals.get(c, 0) + 1) for c in (own, other))
-        evidence = F.col(f"n{own}") * F.log(share / others)
-        rows = (counts.where((share >= LEAST_RATIO * others) & (evidence >= LEAST_EVIDENCE))
-                .orderBy(evidence.desc(), "word").limit(TYPICAL_WORDS[-1]).collect())
-        found.append([r.word for r in rows])
-    return found[0], found[1]
+    share, others = ((F.col(f"n{c}") + 0.5) / (totals.get(c, 0) + 1) for c in (1, 0))
+    counts = saved(words.groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0")).withColumn(
+        "evidence", F.when(share >= LEAST_RATIO * others, F.col("n1") * F.log(share / others)).otherwise(0.0)),
+        "word-counts")
+    telling = F.col("evidence") >= min(LEAST_EVIDENCE)
+    common = counts.where(~telling).orderBy((F.col("n1") + F.col("n0")).desc(), "word").limit(COMMON_WORDS)
+    return ([(r.word, r.evidence) for r in counts.where(telling).orderBy(F.desc("evidence"), "word").collect()],
+            [r.word for r in common.collect()])
 
 
 def train_dictionary(words: list[str]) -> bytes:
     """A zstandard dictionary of words, the first of them last, where matches are cheapest.
 
-    The library's own trainer wants long samples and leaves most single words out.
+    The library's own trainer wants long samples and leaves most single words
+    out.  The last bytes of a dictionary are never matched, so they hold no word.
     """
-    return b"".join(f" {word} ".encode() for word in reversed(words))
+    return b"".join(f" {word} ".encode() for word in reversed(words)) + b"\n" * 16 if words else b""
 
 
 def fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
@@ -113,7 +121,8 @@ def fit_weights(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, f
 
 
 def _features(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(hits)), np.log1p(hits), np.log1p(total)], axis=1)
+    """The length of a text counts only beside hits, so that it never decides alone."""
+    return np.stack([np.ones(len(hits)), np.log1p(hits), np.where(hits > 0, np.log1p(total), 0)], axis=1)
 
 
 def passage_key(text: Column) -> Column:
@@ -126,7 +135,7 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     """Learn from documents (doc_id, text) and labels (doc_id, toxic: 0 or 1), from about `rows` labelled rows.
 
     Rows with other or missing labels or without text are left out.  Without
-    labelled rows of both classes every text gets the share of toxic rows.
+    labelled rows of both classes, or words that tell them apart, every text gets the share of toxic rows.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     # Bounded by `rows`, whatever the number of labels.
@@ -138,9 +147,10 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
                    .agg(F.min(F.struct("doc_id", "toxic", "text")).alias("first")).select("passage", "first.*"),
                    "labelled-texts")
     calibrates = F.pmod(F.col("passage"), F.lit(3)) == 0
-    telling, usual = typical_words(sample.where(~calibrates))
-    ordinary = train_dictionary(usual)
-    choices = [train_dictionary(telling[:n]) for n in TYPICAL_WORDS]
+    telling, common = typical_words(sample.where(~calibrates))
+    ordinary = train_dictionary(common)
+    choices = [train_dictionary([word for word, evidence in telling if evidence >= least] + common)
+               for least in LEAST_EVIDENCE]
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = [gains(toxic, ordinary) for toxic in choices]
@@ -154,12 +164,14 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     seen = sample.where(calibrates).select("text", "toxic").mapInArrow(
         counted, "hits array<long>, total long, toxic int").collect()
     truth = np.array([r.toxic for r in seen], float)
-    if not seen or truth.min() == truth.max():
+    hits, total = np.array([r.hits for r in seen], float), np.array([r.total for r in seen], float)
+    fits = [fit_weights(_features(own, total), truth) for own in hits.T] if len(set(truth)) == 2 else []
+    # Only a fit in which hits speak for toxicity is one.
+    useful = [i for i, (weights, _) in enumerate(fits) if weights[1] > 0]
+    if not useful:
         share = np.clip(truth.mean() if seen else 0.0, 1e-6, 1 - 1e-6)
         return ToxicityModel(b"", b"", MARGINS[0], (float(np.log(share / (1 - share))), 0.0, 0.0))
-    hits, total = np.array([r.hits for r in seen], float), np.array([r.total for r in seen], float)
-    fits = [fit_weights(_features(own, total), truth) for own in hits.T]
-    best = max(range(len(fits)), key=lambda i: fits[i][1])
+    best = max(useful, key=lambda i: fits[i][1])
     return ToxicityModel(choices[best // len(MARGINS)], ordinary, MARGINS[best % len(MARGINS)],
                          tuple(fits[best][0].tolist()))
 

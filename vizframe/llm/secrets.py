@@ -84,17 +84,19 @@ def highest_entropy(string: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double")) - (count - 1) * F.log2(
             F.greatest(count - 1, F.lit(1)).cast("double"))).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        leaves = F.when(i > WINDOW, change(F.substring(string, i - WINDOW, F.lit(1)),
-                                           F.substring(string, i - WINDOW, F.lit(WINDOW)))).otherwise(0.0)
-        enters = change(F.substring(string, i, F.lit(1)),
-                        F.substring(string, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i, F.lit(WINDOW))))
-        total = state["sum"] - leaves + enters
-        bits = F.when(i >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(0.0)
-        return F.struct(total.alias("sum"), F.greatest(state["most"], bits).alias("most"))
-
-    start = F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda state: state["most"])
+    def step(state: Column, character: Column) -> Column:
+        recent = state["recent"]
+        full = F.length(recent) == WINDOW
+        now = F.concat(F.when(full, F.substring(recent, 2, WINDOW)).otherwise(recent), character)
+        total = (state["sum"] - F.when(full, change(F.left(recent, F.lit(1)), recent)).otherwise(0.0)
+                 + change(character, now))
+        bits = F.when(F.length(now) == WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(0.0)
+        return F.struct(now.alias("recent"), total.alias("sum"), F.greatest(state["most"], bits).alias("most"))
+
+    start = F.struct(F.lit("").alias("recent"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("most"))
+    # Each step sees one character and the window before it, so the time grows with the length of the string only.
+    characters = F.filter(F.split(string, ""), lambda c: c != "")
+    return F.aggregate(characters, start, step, lambda state: state["most"])
 
 
 def made_of_words(string: Column) -> Column:

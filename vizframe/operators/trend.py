@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vizframe.functions.scales import bin_index, unit_position
 from vizframe.operators.points import xy_points
+from vizframe.sources.io import kept_view
 
 # Rank accuracy of approximate quantiles: the returned value's rank is within n / accuracy of the exact rank.
 QUANTILE_ACCURACY = 10_000
@@ -46,9 +47,9 @@ def trend_values(df: DataFrame, x: str, y: str, by: Sequence[str] = (), keep: Se
     """Each point beside its group's line: *keep, *by, x, y, fitted, residual.
 
     Ungrouped, the line is a one-row aggregate read as scalar subqueries.
-    Grouped, the fits (one row per group) are joined back with null-safe
-    equality; adaptive execution broadcasts them once their measured size is
-    small, and otherwise splits skewed groups of the sort-merge join.
+    Grouped, the fits (one row per group) are saved first, so that Spark knows
+    their size before it plans the join: it sends them to the points and never
+    shuffles the points by group, unless there are too many groups to send.
     """
     keep = [c for c in keep if c not in by]
     pts = xy_points(df, x, y, keep=[*keep, *by])
@@ -57,7 +58,7 @@ def trend_values(df: DataFrame, x: str, y: str, by: Sequence[str] = (), keep: Se
         slope, intercept = fit.select("slope").scalar(), fit.select("intercept").scalar()
         fitted = intercept + slope * F.col(x)
         return pts.select(*keep, x, y, fitted.alias("fitted"), (F.col(y) - fitted).alias("residual"))
-    fits = pts.groupBy(*by).agg(*fit_aggregates(x, y))
+    fits = kept_view(pts.groupBy(*by).agg(*fit_aggregates(x, y)), "group_fits")
     return values_along(pts, fits, x, y, by, keep)
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vizframe.functions.measures import ratio
 from vizframe.operators.dedup import drop_copies
 from vizframe.operators.points import xy_points
+from vizframe.operators.shifts import level_shifts
 from vizframe.operators.thinning import density_tiles, thinned_lines
 from vizframe.operators.uncertainty import trend_bands
 from vizframe.plans import sql_parts as q
-from vizframe.plans import summaries
-from vizframe.sources.io import read_table
+from vizframe.plans import register, summaries
+from vizframe.sources.io import kept_view, read_table
 from vizframe.sources.store import TableStore
 from vizframe.sources.workspace import new_run_dir
 
@@ -76,3 +78,17 @@ k AS (SELECT *, row_number() OVER (p ORDER BY occurred_at) AS first, row_number(
       FROM l WINDOW p AS (PARTITION BY school_id, pixel))
 SELECT school_id, occurred_at, pixel, balance FROM k WHERE 1 IN (first, last, low, high)
 """
+
+
+def school_attendance_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of school days between which a school's attendance moved to a lastingly different level."""
+    counted = register.marks(spark, data_dir).groupBy("school_id", "session_date").agg(*register.session_counts()[:2])
+    # One row per school and day.
+    days = kept_view(counted.where("possible > 0").select(
+        "school_id", "session_date", ratio("present", "possible").alias("rate")), "daily_rates")
+    runs = level_shifts(days, "school_id", "session_date", "rate")
+    dates = days.groupBy("school_id").agg(F.array_sort(F.collect_list("session_date")).alias("dates"))
+    change = F.col("level") - F.lag("level").over(Window.partitionBy("school_id").orderBy("run"))
+    return runs.join(dates, "school_id").select(
+        "school_id", F.get("dates", F.col("first") - 1).alias("from_date"), F.get("dates", F.col("last") - 1).alias("to_date"),
+        (F.col("last") - F.col("first") + 1).cast("int").alias("days"), "level", change.alias("change"))

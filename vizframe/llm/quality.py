@@ -49,25 +49,33 @@ def symbols(text: Column) -> Column:
     return F.length(text) - without(text, SYMBOLS)
 
 
-def too_many_symbols(text: Column) -> Column:
-    return symbols(text) * 20 > without(text, WHITE_SPACE)
+def solid(text: Column, counted: Column | None = None) -> Column:
+    """How many characters of a text are no white space, or that number if it was counted before."""
+    return without(text, WHITE_SPACE) if counted is None else counted
 
 
-def mostly_capitals(text: Column) -> Column:
-    return (F.length(text) - without(text, CAPITALS)) * 2 > without(text, WHITE_SPACE)
+# A rule takes a text and, if it is known, the number of its solid characters, which is then counted once for all rules.
 
 
-def mostly_marks(text: Column) -> Column:
-    return (F.length(text) - without(text, "0123456789!?.,;:-_=+/()[]{}\"'")) * 2 > without(text, WHITE_SPACE)
+def too_many_symbols(text: Column, counted: Column | None = None) -> Column:
+    return symbols(text) * 20 > solid(text, counted)
 
 
-def mostly_copied_lines(text: Column) -> Column:
+def mostly_capitals(text: Column, counted: Column | None = None) -> Column:
+    return (F.length(text) - without(text, CAPITALS)) * 2 > solid(text, counted)
+
+
+def mostly_marks(text: Column, counted: Column | None = None) -> Column:
+    return (F.length(text) - without(text, "0123456789!?.,;:-_=+/()[]{}\"'")) * 2 > solid(text, counted)
+
+
+def mostly_copied_lines(text: Column, counted: Column | None = None) -> Column:
     return copied_lines(text) * 10 > F.size(lines_of(text)) * 3
 
 
-def odd_word_lengths(text: Column) -> Column:
+def odd_word_lengths(text: Column, counted: Column | None = None) -> Column:
     """Words of less than two or more than twenty characters on average."""
-    words, characters = F.size(words_of(text)), without(text, WHITE_SPACE)
+    words, characters = F.size(words_of(text)), solid(text, counted)
     return (characters < 2 * words) | (characters > 20 * words)
 
 
@@ -93,11 +101,11 @@ def order_rules(docs: DataFrame, rules: dict = RULES, sampled: int = SAMPLED_DOC
     return sorted(rules, key=lambda name: (-rejected[name] / cost(rules[name](text)), name))
 
 
-def rejected_by(text: Column, order: list[str], rules: dict = RULES) -> Column:
-    """The first rule that rejects the text, null if none does."""
-    verdict = F.when(rules[order[0]](text), order[0])
+def rejected_by(text: Column, order: list[str], rules: dict = RULES, counted: Column | None = None) -> Column:
+    """The first rule that rejects the text, null if none does; `counted` is the number of its solid characters."""
+    verdict = F.when(rules[order[0]](text, counted), order[0])
     for name in order[1:]:
-        verdict = verdict.when(rules[name](text), name)
+        verdict = verdict.when(rules[name](text, counted), name)
     return verdict
 
 
@@ -148,7 +156,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT))
     judged = with_measures(docs).withColumn("base_failed", failed).withColumn(
-        "rejected_by", F.when(~F.col("base_failed"), rejected_by(F.col("text"), order)))
+        "rejected_by", F.when(~F.col("base_failed"), rejected_by(F.col("text"), order, counted=F.col("word_chars"))))
     return saved(judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by"), "quality")

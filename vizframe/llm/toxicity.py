@@ -154,12 +154,17 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gain = [gains(toxic, ordinary) for toxic in choices]
+
+        def hits(words: list[str]) -> list[int]:
+            found = [np.fromiter(map(g.__getitem__, words), int, len(words)) for g in gain]
+            return [int((own >= margin).sum()) for own in found for margin in MARGINS]
+
         for batch in batches:
-            found = [[np.array([g[w] for w in windows(t)], int) for g in gain] for t in batch.column(0).to_pylist()]
-            hits = [[int((own >= m).sum()) for own in each for m in MARGINS] for each in found]
+            # One text at a time: the words of a whole batch would take many times its size.
+            rows = [(hits(words), len(words)) for words in map(windows, batch.column(0).to_pylist())]
             yield pa.RecordBatch.from_pydict({
-                "hits": pa.array(hits, pa.list_(pa.int64())),
-                "total": pa.array([len(each[0]) for each in found], pa.int64()), "toxic": batch.column(1)})
+                "hits": pa.array([r[0] for r in rows], pa.list_(pa.int64())),
+                "total": pa.array([r[1] for r in rows], pa.int64()), "toxic": batch.column(1)})
 
     seen = sample.where(calibrates).select("text", "toxic").mapInArrow(
         counted, "hits array<long>, total long, toxic int").collect()
@@ -178,9 +183,8 @@ def train_model(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
 
 def score_texts(model: ToxicityModel, texts: Iterable[str | None], hit: Cache) -> np.ndarray:
     """Chance of each text being toxic; hit tells whether a window is one."""
-    found = [windows(t) for t in texts]
-    hits = np.array([sum(map(hit.__getitem__, w)) for w in found], float)
-    sums = _features(hits, np.array([len(w) for w in found], float)) @ np.array(model.weights)
+    counts = np.array([(sum(map(hit.__getitem__, words)), len(words)) for words in map(windows, texts)], float)
+    sums = _features(*counts.reshape(-1, 2).T) @ np.array(model.weights)
     return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
 

@@ -58,10 +58,43 @@ def test_odd_rows(documents):
     assert mixing.mix_sources(documents.where("doc_id in (2, 3)")).where("taken = 0").count() == 2
 
 
-def test_parts_of_a_document_across_blocks():
-    assert mixing.parts_taken(5, 20, [1, 2, 0, 1], 10) == [(0, 5, 1), (5, 15, 2)]
-    assert mixing.parts_taken(0, 30, [1, 1, 2], 10) == [(0, 20, 1), (20, 30, 2)]
-    assert mixing.parts_taken(5, 20, [1, 2, 0, 1], 10, 13) == [(0, 5, 1), (5, 8, 2), (8, 15, 1)]
+def test_quotas_of_each_shard_go_to_the_highest_quotients(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 7)
+    targets = {"a": (900, 1000.0), "b": (4000, 2500.0), "c": (130, 260.0), None: (60, 33.0), "d": (0, 0.0)}
+    frame = spark.createDataFrame([(s, *n) for s, n in targets.items()], "source string, source_size long, target double")
+    quotas = {(r.shard, r.source): (r.first, r.quota) for r in mixing.shard_quotas(frame, 100).collect()}
+    # a gives its 900 words in 9 blocks and 100 once more; c its 130 twice, in 2 blocks each.
+    left, given, expected = {"a": 10, "b": 25, "c": 4, None: 1}, dict.fromkeys(targets, 0), {}
+    for place in range(40):
+        best = max((s for s in left if given[s] < left[s]), key=lambda s: targets[s][1] / (2 * given[s] + 1))
+        first, quota = expected.get((place // 7, best), (given[best], 0))
+        expected[place // 7, best] = first, quota + 1
+        given[best] += 1
+    assert quotas == expected
+
+
+def test_parts_lie_in_blocks_and_shards_are_full(spark):
+    sizes = {i: 37 * i % 900 for i in range(200)}
+    docs = spark.createDataFrame([(i, "ab"[i % 3 == 0], "w " * n) for i, n in sizes.items()],
+                                 "doc_id long, source string, text string")
+    shards = {}
+    for r in mixing.mix_sources(docs).collect():
+        assert sum(p.end - p.begin for p in r.parts) == r.taken
+        for copy in {p.copy for p in r.parts}:
+            own = [p for p in r.parts if p.copy == copy]
+            assert own[0].begin >= 0 and own[-1].end <= sizes[r.doc_id]
+            assert all(p.begin < p.end for p in own) and all(p.end <= q.begin for p, q in zip(own, own[1:]))
+        for p in r.parts:
+            shards[p.shard] = shards.get(p.shard, 0) + p.end - p.begin
+    full = mixing.SHARD_BLOCKS * mixing.LEAST_BLOCK_WORDS
+    # Only the last block of each source and the end of its stream are shorter than others.
+    assert len(shards) > 3 and all(full - 4 * mixing.LEAST_BLOCK_WORDS <= n <= full for s, n in shards.items() if s < max(shards))
+
+
+def test_many_sources(spark):
+    docs = spark.range(5000).selectExpr("id doc_id", "concat('site', id % 2500) source", "repeat('w ', int(id % 50)) text")
+    targets, taken = check(mixing.mix_sources(docs).collect(), docs.collect())
+    assert all(abs(taken[s] - target) <= 1 for s, target in targets.items())
 
 
 def test_sources_smaller_than_a_block_reach_their_targets(spark, monkeypatch):

@@ -1,32 +1,30 @@
 """Mixing sources to target weights.
 
 The words of each source form one long stream, in an order set by a seed, and
-the stream is cut into blocks of equally many words.  The blocks of the mix are
-apportioned by the Sainte-Laguë method: the next block goes to the source with
-the highest quotient target / (2 * blocks so far + 1).  In that order the
-blocks fill the shards of the mix, so each shard is as close to the targets as
-whole blocks allow.  The last block of each source holds only the words that it
-still lacks, so every source reaches its target, however small it is beside a
-block.  Which blocks of a source these are is drawn by a seeded hash; a source
-whose target exceeds its size gives every block once before any comes again.
-
-There are at most about MOST_BLOCKS blocks, whatever the size of the corpus, so
-everything about blocks is a small table.  Only the documents' places in their
-streams are computed over all documents, range by range.
+the stream is cut into blocks of equally many words.  The mix is a row of shards
+of SHARD_BLOCKS blocks each, apportioned by the Sainte-Laguë method: the next
+block goes to the source with the highest quotient target / (2 * blocks so far
++ 1).  This gives every source a whole number of blocks in each shard, its
+quota, so that each shard by itself is close to the targets.  Only then does a
+seeded hash draw which blocks of its stream a source gives for its quotas.  A
+source whose target exceeds its size gives every block once before any comes
+again.  The last block that a source gives holds only the words that it still
+lacks, so every source reaches its target, however small it is beside a block.
+
+There are about MOST_BLOCKS blocks and up to three more for each source, whatever
+the size of the corpus.  They and the sources are tables like any other, so there
+may be as many sources as there are web sites.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from vizframe.llm.tables import read_corpus, saved
+from vizframe.operators.ranking import with_position
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -45,6 +43,23 @@ def word_count(text: Column) -> Column:
         F.size(F.split(spaced, " +"))).cast("long")
 
 
+def shared_level(weighted: DataFrame) -> float:
+    """Words for each unit of weight that sources below their limit (`most`) get, so that the mix has its size.
+
+    Sources that would get more than their limit stop there, and the others share the rest, until none is above.
+    Only sums over all sources reach the driver.
+    """
+    wanted = (weighted.agg(F.sum("source_size")).first()[0] or 0) * SHARE
+    level, full = -1.0, -1
+    while True:
+        stops = F.col("most") <= F.lit(level) * F.col("weight")
+        sums = weighted.agg(F.count_if(stops).alias("full"), F.sum(F.when(stops, F.col("most"))).alias("taken"),
+                            F.sum(F.when(~stops, F.col("weight"))).alias("weight")).first()
+        if sums.full <= full or not sums.weight:
+            return level
+        level, full = (wanted - (sums.taken or 0.0)) / sums.weight, sums.full
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """target (double) beside source and source_size: the words that the mix wants of each source.
 
@@ -53,102 +68,76 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     MOST_REPEATS times its source's size; the others share what is left by
     weight.  The table has a row per source.
     """
-    by_name = Window.orderBy(F.col("source").isNull(), "source")
-    weight = F.element_at(F.array(*map(F.lit, WEIGHTS)),
-                          ((F.row_number().over(by_name) - 1) % len(WEIGHTS) + 1).cast("int"))
-    weighted = sizes.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(MOST_REPEATS))
-    # Sources reach their limit in the order of limit / weight.  The level at which those after one share the
-    # rest tells whether that one stays below its limit.
-    order = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").isNull(), "source")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    total, weights = (F.sum(c).over(Window.partitionBy()) for c in ("source_size", "weight"))
-    level = ((total * SHARE - F.coalesce(F.sum("most").over(before), F.lit(0.0)))
-             / (weights - F.coalesce(F.sum("weight").over(before), F.lit(0.0))))
-    reach = F.col("most") / F.col("weight")
-    levels = weighted.withColumn("level", level).withColumn("reach", reach)
-    # The first source that stays below its limit; at equal reach all give the same level.
-    common = F.min(F.when(F.col("reach") >= F.col("level"), F.struct("reach", "level"))).over(
-        Window.partitionBy())["level"]
-    return levels.withColumn("target", F.least("most", F.coalesce(common * F.col("weight"), "most"))) \
-        .select("source", "source_size", "target")
-
-
-def apportion(targets: DataFrame, block_words: Column | float) -> DataFrame:
-    """source, block_number (from 0 within its source), words and shard of each block of the mix, by highest quotients.
-
-    All blocks are whole but the last of each source, which has the words that are left of its target.
+    place = F.col("place") - 1
+    weighted = with_position(sizes, [F.col("source").isNull(), F.col("source")], "place").select(
+        "source", "source_size", (F.col("source_size") * float(MOST_REPEATS)).alias("most"),
+        F.element_at(F.array(*map(F.lit, WEIGHTS)), (place % len(WEIGHTS) + 1).cast("int")).alias("weight"))
+    target = F.least("most", F.lit(shared_level(weighted)) * F.col("weight"))
+    return weighted.select("source", "source_size", target.alias("target"))
+
+
+def whole(words: Column, block_words: int) -> Column:
+    """Blocks that hold so many words."""
+    return F.ceil(words / block_words).cast("long")
+
+
+def shard_quotas(targets: DataFrame, block_words: int) -> DataFrame:
+    """quota: the blocks that each source gives to each shard of the mix, by highest quotients.
+
+    `first` counts the source's blocks in earlier shards; source_size and wanted (its target in whole words) come along.
+    """
+    size, wanted = F.col("source_size"), F.col("wanted")
+    blocks = F.floor(wanted / size) * whole(size, block_words) + whole(wanted % size, block_words)
+    seats = (targets.withColumn("wanted", F.round("target").cast("long")).where(wanted > 0)
+             .select("source", "source_size", "wanted", "target",
+                     F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("seat"))
+             .withColumn("quotient", F.col("target") / (2 * F.col("seat") + 1)))
+    order = [F.desc("quotient"), F.col("source").isNull(), F.col("source"), F.col("seat")]
+    return (with_position(seats, order, "place")
+            .groupBy(F.floor((F.col("place") - 1) / SHARD_BLOCKS).alias("shard"), "source", "source_size", "wanted")
+            .agg(F.min("seat").alias("first"), F.count("*").alias("quota")))
+
+
+def drawn_blocks(quotas: DataFrame, targets: DataFrame, block_words: int) -> DataFrame:
+    """The blocks that fill the quotas: source, block (its place in the stream), words taken from its start, copy, shard.
+
+    copy counts how often the mix has taken the whole source before.  The blocks of a source come in the order of a
+    seeded hash, the short one at the end of its stream last.
     """
-    words = F.round("target").cast("long")
-    seats = F.sequence(F.lit(0).cast("long"), F.ceil(words / block_words).cast("long") - 1)
-    quotients = (targets.where(words > 0).select("source", "target", F.explode(seats).alias("block_number"))
-                 .withColumn("quotient", F.col("target") / (2 * F.col("block_number") + 1)))
-    place = F.row_number().over(Window.orderBy(F.desc("quotient"), F.col("source").isNull(), "source"))
-    left = words - F.col("block_number") * block_words
-    return quotients.select("source", "block_number", F.least(left, F.lit(block_words)).cast("long").alias("words"),
-                            F.floor((place - 1) / SHARD_BLOCKS).alias("shard"))
+    blocks = targets.where("source_size > 0").select(
+        F.col("source").alias("of"), (whole(F.col("source_size"), block_words) - 1).alias("last"),
+        F.explode(F.sequence(F.lit(0).cast("long"), whole(F.col("source_size"), block_words) - 1)).alias("block"))
+    # At most about MOST_BLOCKS rows for one source.
+    draw = Window.partitionBy("of").orderBy(F.col("block") == F.col("last"), F.xxhash64(F.lit(SEED), "of", "block"), "block")
+    drawn = blocks.select("of", "block", (F.row_number().over(draw) - 1).cast("long").alias("turn"))
+    size, in_round = F.col("source_size"), whole(F.col("source_size"), block_words)
+    seats = (quotas.withColumn("seat", F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1)))
+             .withColumn("copy", F.floor(F.col("seat") / in_round)).withColumn("place", F.col("seat") % in_round))
+    start = F.col("place") * block_words
+    words = F.least(F.lit(block_words), size - start, F.col("wanted") - F.col("copy") * size - start)
+    return (seats.withColumn("words", words)
+            .join(drawn, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("turn")))
+            .select("of", "block", "words", "copy", "shard"))
 
 
 def streams(docs: DataFrame) -> DataFrame:
-    """docs (row, doc_id, source, size, draw) and `begin`: the words before each document in its source's stream.
+    """docs (number, row, doc_id, source, size, draw) and `begin`: the words before each document in its source's stream.
 
     The order within a source is that of `draw`.  Rows are split into ranges of
     this order, so a source of any size is shared by many tasks.
     """
-    order = [F.col("source").isNull(), F.col("source"), F.col("draw"), F.col("doc_id"), F.col("size"), F.col("row")]
+    order = [F.col("source").isNull(), F.col("source"), F.col("draw"), F.col("doc_id"), F.col("size"), F.col("number")]
     ranges = saved(docs.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "mix-ranges")
     # One row per range and source in it.
     own = ranges.groupBy("range", "source").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = own.select(F.col("range").alias("of_range"), F.col("source").alias("of"),
                          F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("range", "source").orderBy("draw", "doc_id", "size", "row") \
+    within = Window.partitionBy("range", "source").orderBy("draw", "doc_id", "size", "number") \
         .rowsBetween(Window.unboundedPreceding, -1)
     return (ranges.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
             .join(offsets, (F.col("range") == F.col("of_range")) & F.col("source").eqNullSafe(F.col("of")))
-            .select("row", "doc_id", "source", "size", (F.col("before") + F.col("offset")).alias("begin")))
-
-
-def chosen_blocks(targets: DataFrame, block_words: int) -> dict[str | None, tuple[list[int], int]]:
-    """For each source, how often the mix takes each block of its stream, and where it cuts one (-1: nowhere).
-
-    From the cut to the end of its block, words come once less.  There are at most about MOST_BLOCKS blocks and one
-    per source.
-    """
-    given = apportion(targets, float(block_words)).groupBy(F.col("source").alias("of")).agg(
-        F.sum("words").alias("given"))
-    quotas = targets.join(given, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "blocks", F.ceil(F.col("source_size") / block_words))
-    begin = F.col("block") * block_words
-    blocks = quotas.select("source", "given", "source_size",
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")) \
-        .withColumn("own", F.least(F.lit(block_words).cast("long"), F.col("source_size") - begin))
-    # Every full round takes all words of a source; the last round takes the blocks drawn first, until it has enough.
-    drawn = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(SEED), "source", "block"), "block")
-    earlier = F.coalesce(F.sum("own").over(drawn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    last = F.col("given") % F.col("source_size") - earlier
-    times = F.floor(F.col("given") / F.col("source_size")) + (last > 0).cast("long")
-    cut = F.when((last > 0) & (last < F.col("own")), begin + last)
-    rows = blocks.select("source", F.struct("block", times.alias("times")).alias("b"), cut.alias("cut")) \
-        .groupBy("source").agg(F.array_sort(F.collect_list("b")).alias("blocks"),
-                               F.coalesce(F.max("cut"), F.lit(-1)).alias("cut")).collect()
-    return {r.source: ([b.times for b in r.blocks], r.cut) for r in rows}
-
-
-def parts_taken(begin: int, size: int, times: list[int], block_words: int, cut: int = -1) -> list[tuple[int, int, int]]:
-    """(first word, end, repeats) of the parts of a document that a mix takes, in order."""
-    parts: list[tuple[int, int, int]] = []
-    at = begin
-    while at < begin + size and times:
-        block = at // block_words
-        end, repeats = min((block + 1) * block_words, begin + size), times[block]
-        if block == cut // block_words:
-            end, repeats = (min(end, cut), repeats) if at < cut else (end, repeats - 1)
-        if repeats and parts and parts[-1][1:] == (at - begin, repeats):
-            parts[-1] = (parts[-1][0], end - begin, repeats)
-        elif repeats:
-            parts.append((at - begin, end - begin, repeats))
-        at = end
-    return parts
+            .select("number", "row", "doc_id", "source", "size", (F.col("before") + F.col("offset")).alias("begin")))
 
 
 def mix_sources(docs: DataFrame, row: str | None = None) -> DataFrame:
@@ -156,40 +145,39 @@ def mix_sources(docs: DataFrame, row: str | None = None) -> DataFrame:
 
     Returns doc_id, size (words), source_size, target (of its source), taken
     (words that the mix takes, repeats counted) and parts: the runs of words
-    that it takes (first word, end, repeats).  The mix holds SHARE times all words.
+    that it takes (copy, begin, end, shard), in order.  Parts of one copy never
+    overlap; copy 1 repeats words of copy 0.  The mix holds SHARE times all words.
 
     Missing texts have no words; a missing source is a source of its own.
     Every row gives a row, also without a doc_id or with a repeated one.
     To tell such rows apart, `row` names a column of whole numbers that comes
     along.  Other columns are ignored.  The same rows give the same mix in any order.
     """
-    number = F.col(row) if row else F.lit(None)
-    sized = saved(docs.select(number.cast("long").alias("row"), F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                              word_count(F.col("text").cast("string")).alias("size"),
-                              F.xxhash64(F.lit(SEED), "doc_id", "text").alias("draw")), "mix-sizes")
+    sized = saved(docs.select(
+        F.monotonically_increasing_id().alias("number"), (F.col(row) if row else F.lit(None)).cast("long").alias("row"),
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text").cast("string")).alias("size"),
+        F.xxhash64(F.lit(SEED), "doc_id", "text").alias("draw")), "mix-sizes")
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
     total = targets.agg(F.sum("target")).first()[0] or 0.0
-    words = max(LEAST_BLOCK_WORDS, math.ceil(total / MOST_BLOCKS))
-    times = docs.sparkSession.sparkContext.broadcast(chosen_blocks(targets, words))
-    schema = StructType.fromDDL("row long, doc_id long, source string, size long, taken long, "
-                                "parts array<struct<begin: long, end: long, repeats: long>>")
-    arrow = to_arrow_schema(schema)
-
-    def taken(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, ids, sources, sizes, begins = (c.to_pylist() for c in batch.columns)
-            chosen = [times.value.get(s, ([], -1)) for s in sources]
-            parts = [parts_taken(b, n, t, words, cut) for n, b, (t, cut) in zip(sizes, begins, chosen)]
-            sums = [sum((end - begin) * repeats for begin, end, repeats in p) for p in parts]
-            parts = [[dict(zip(("begin", "end", "repeats"), x)) for x in p] for p in parts]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip((rows, ids, sources, sizes, sums, parts), arrow)], schema=arrow)
-
-    return (streams(sized).mapInArrow(taken, schema)
-            .join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-            .select(*[F.col("row").alias(row)] if row else [], "doc_id", "size", "source_size", "target", "taken", "parts"))
+    block_words = max(LEAST_BLOCK_WORDS, math.ceil(total / MOST_BLOCKS))
+    blocks = saved(drawn_blocks(shard_quotas(targets, block_words), targets, block_words), "mix-blocks")
+
+    begin, size = F.col("begin"), F.col("size")
+    touched = F.when(size > 0, F.sequence(F.floor(begin / block_words), F.floor((begin + size - 1) / block_words)))
+    pieces = streams(sized).withColumn("in_block", F.explode_outer(touched)).join(
+        blocks, F.col("source").eqNullSafe(F.col("of")) & (F.col("in_block") == F.col("block")), "left")
+    start = F.col("block") * block_words
+    first, end = F.greatest(start - begin, F.lit(0)), F.least(start + F.col("words") - begin, size)
+    part = F.when(F.col("block").isNotNull() & (first < end), F.struct("copy", first.alias("begin"), end.alias("end"), "shard"))
+    # A document has a part for each block that it lies in, and never more than it has words.
+    mixed = pieces.groupBy("number", "row", "doc_id", "source", "size").agg(
+        F.coalesce(F.sum(part["end"] - part["begin"]), F.lit(0)).alias("taken"),
+        F.array_sort(F.collect_list(part)).alias("parts"))
+    return mixed.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).select(
+        *[F.col("row").alias(row)] if row else [], "doc_id", "size", "source_size", "target", "taken", "parts")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of 1.5 times the corpus, weighted by source, takes of every document."""
-    return mix_sources(read_corpus(spark, folder)).drop("parts")
+    """Words that a mix of 1.5 times the corpus, weighted by source, takes of every document, and the shards they go to."""
+    shards = F.array_sort(F.array_distinct(F.col("parts")["shard"])).alias("shards")
+    return mix_sources(read_corpus(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", shards)

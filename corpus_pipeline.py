@@ -64,10 +64,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     every = numbered(docs, row)
     chosen = mix_sources(every, row).select(row, F.struct("size", "parts").alias(parts))
     rows = every.join(chosen, row)
-    most = F.array_max(F.transform(F.col(parts)["parts"], lambda p: p["repeats"]))
-    copies = rows.where(F.size(F.col(parts)["parts"]) > 0).withColumn(
-        copy, F.explode(F.sequence(F.lit(1).cast("long"), most)))
-    own = F.filter(F.col(parts)["parts"], lambda p: p["repeats"] >= F.col(copy))
+    copies = rows.withColumn(copy, F.explode(F.array_distinct(F.col(parts)["parts"]["copy"])))
+    own = F.filter(F.col(parts)["parts"], lambda p: p["copy"] == F.col(copy))
     complete = F.aggregate(own, F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["begin"]) == F.col(parts)["size"]
     # Words with the white space behind them, so that what is left of a text looks as before.
     words = F.regexp_extract_all("text", F.lit(f"[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))

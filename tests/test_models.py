@@ -203,3 +203,23 @@ def test_least_squares_matches_numpy_and_refuses_collinear(spark):
         assert got[term].n == 200
     collinear = df.withColumn("x3", F.col("x1") * 2)
     assert all(r.coefficient is None for r in models.least_squares(collinear, "y", ["x1", "x3"]).collect())
+
+
+def test_principal_axes_are_those_of_the_singular_values(spark):
+    rng = np.random.default_rng(RNG_SEED)
+    common = rng.normal(size=400)
+    table = np.column_stack([30_000 + 9_000 * common + rng.normal(size=400) * 4_000, common + rng.normal(size=400),
+                             rng.normal(size=400) - 0.3 * common, np.full(400, 3.0)])
+    names = ["a", "b", "c", "never_varies"]
+    rows = _rows(spark, [tuple(map(float, r)) for r in table], ", ".join(f"{n} double" for n in names))
+    loadings = models.principal_axes(rows, names)
+    found = np.array([(r.axis_1, r.axis_2) for r in models.axis_positions(rows, loadings).collect()])
+    z = (table[:, :3] - table[:, :3].mean(0)) / table[:, :3].std(0, ddof=1)
+    _, _, axes = np.linalg.svd(z, full_matrices=False)
+    axes = np.array([a * np.sign(a[np.argmax(np.abs(a))]) for a in axes[:2]])
+    assert np.allclose([[axis[n] for n in names[:3]] for axis in loadings], axes, atol=1e-9)
+    assert np.allclose(np.sort(found, axis=0), np.sort(z @ axes.T, axis=0), atol=1e-8)
+    one = rows.limit(1)
+    assert models.axis_positions(one, models.principal_axes(one, names)).first().axis_1 == 0
+    none = rows.where("false")
+    assert models.axis_positions(none, models.principal_axes(none, names)).count() == 0

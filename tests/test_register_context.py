@@ -105,3 +105,24 @@ def test_weeks_around_exclusions(spark):
         ("suspension", -1): (2, 2, 2, 1.0), ("suspension", 0): (3, 4, 2, 0.5), ("suspension", 1): (2, 2, 2, 1.0),
         ("permanent", -1): (1, 3, 2, pytest.approx(2 / 3)), ("permanent", 0): (1, 1, 1, 1.0),
     }
+
+
+def test_weeks_are_revised_by_late_and_corrected_marks(spark):
+    def mark(pupil, session_day, code, recorded, half="AM"):
+        return (pupil, 1, day(session_day), half, code, recorded)
+
+    midnight = dt.datetime.combine(day(7), dt.time())
+    raw = spark.createDataFrame([
+        mark(1, 0, "P", at(0)), mark(1, 0, " p", at(0), "a.m."),  # the same mark in other writing
+        mark(2, 0, "A", at(1)), mark(2, 0, "P", at(15)),  # corrected two weeks later
+        mark(3, 0, "P", midnight),  # not before the Monday on which it was recorded
+        mark(4, 0, "P", at(2)), mark(4, 0, "L", at(8)),  # a correction that changes no figure
+        mark(5, 0, "X", at(3)), mark(5, 8, "U", at(8)), mark(5, 8, "X", at(30)),
+        mark(6, 0, "?", at(3)),
+    ], RAW_MARKS)
+    rows = sorted(tuple(r) for r in context.week_revisions(raw).collect())
+    assert rows == [
+        (day(0), day(7), 3, 2, 2 / 3), (day(0), day(14), 4, 3, 3 / 4), (day(0), day(21), 4, 4, 1.0),
+        (day(7), day(14), 1, 0, 0.0), (day(7), day(35), 0, 0, None),
+    ]
+    assert context.week_revisions(raw.where("false")).count() == 0

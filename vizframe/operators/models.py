@@ -224,3 +224,38 @@ def logistic_scores(df: DataFrame, label: str, numeric: Sequence[str], categoric
         "prediction", F.col("_pred").cast("int"))
     helper = [c for c in scored.columns if c.startswith("_")]
     return scored.drop(*helper)
+
+
+def principal_axes(df: DataFrame, measures: Sequence[str], axes: int = 2) -> list[dict[str, float]]:
+    """Loadings of the measures on the axes along which the standardised rows vary most, greatest variance first.
+
+    Each axis has length 1 and its largest loading is positive (ties: the first measure).  One pass gathers the
+    covariances; a measure that never varies is related to no other.  Rows hold no missing values.
+    """
+    k = len(measures)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    found = df.agg(*[F.covar_pop(measures[i], measures[j]).alias(f"c_{i}_{j}") for i, j in pairs]).first()
+    related = np.zeros((k, k))
+    for i, j in pairs:
+        spread = math.sqrt((found[f"c_{i}_{i}"] or 0.0) * (found[f"c_{j}_{j}"] or 0.0))
+        related[i, j] = related[j, i] = found[f"c_{i}_{j}"] / spread if spread else 0.0
+    _, vectors = np.linalg.eigh(related)
+    chosen = []
+    for axis in vectors.T[::-1][:axes]:
+        size = np.abs(axis)
+        largest = int(np.argmax(size > size.max() - SINGULAR_TOLERANCE))
+        chosen.append({m: float(v) for m, v in zip(measures, axis * np.sign(axis[largest]))})
+    return chosen
+
+
+def axis_positions(df: DataFrame, loadings: Sequence[dict[str, float]]) -> DataFrame:
+    """df with columns axis_1, axis_2, ...: the sum of loading times standardised measure on each axis."""
+    measures = list(loadings[0])
+    spread = df.agg(*[f(m).alias(f"{n}_{m}") for m in measures for n, f in (("mean", F.avg), ("dev", F.stddev_samp))]).first()
+
+    def standard(m: str) -> Column:
+        dev = spread[f"dev_{m}"]
+        return (F.col(m) - F.lit(spread[f"mean_{m}"])) / F.lit(dev) if dev else F.lit(0.0)
+
+    return df.withColumns({f"axis_{i}": sum((standard(m) * F.lit(v) for m, v in axis.items()), F.lit(0.0))
+                           for i, axis in enumerate(loadings, 1)})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,39 @@ from vizframe.operators.dedup import latest_version
 from vizframe.plans import register
 from vizframe.plans import sql_parts as q
 from vizframe.plans.summaries import canonical_summaries, summaries
+from vizframe.sources.io import write_view
+from vizframe.sources.workspace import new_run_dir
 
 # Points kept per year group for a scatter that stays legible.
 SAMPLE_PER_GROUP = 500
 
+# What a yearly summary measures of a pupil.
+MEASURES = ["income", "attendance", "behaviour", "exclusions"]
+
 # The school year whose summaries describe the register year.
 CURRENT_YEAR = "2024/25"
 
 
+def complete_summaries(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """Summaries with all four measures present, and further columns."""
+    rows = summaries(spark, data_dir, [*MEASURES, *columns])
+    return rows.where(is_present("attendance") & is_present("income") & is_present("behaviour")
+                      & F.col("exclusions").isNotNull())
+
+
 def multi_regression_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares model attendance = b0 + b1 income + b2 behaviour + b3 exclusions over all summaries."""
-    rows = summaries(spark, data_dir, ["attendance", "income", "behaviour", "exclusions"])
-    usable = rows.where(is_present("attendance") & is_present("income") & is_present("behaviour")
-                        & F.col("exclusions").isNotNull())
-    return models.least_squares(usable, "attendance", ["income", "behaviour", "exclusions"])
+    return models.least_squares(complete_summaries(spark, data_dir), "attendance", ["income", "behaviour", "exclusions"])
+
+
+def principal_axes_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete summary on the two axes along which its four measures vary most; writes their loadings for labels."""
+    rows = complete_summaries(spark, data_dir, ["summary_id"])
+    loadings = models.principal_axes(rows, MEASURES)
+    labels = [(i, m, v) for i, axis in enumerate(loadings, 1) for m, v in axis.items()]
+    write_view(spark.createDataFrame(labels, "axis int, measure string, loading double").coalesce(1),
+               f"{new_run_dir(spark, 'principal_axes')}/loadings")
+    return models.axis_positions(rows, loadings).select("summary_id", "axis_1", "axis_2")
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vizframe.functions.keys import latest_then_first_key
 from vizframe.functions.register import MARK_CODES, POSSIBLE_CODES, PRESENT_CODES, SESSIONS
 from vizframe.plans.register import PUPIL_ATTENDANCE_RATES_SQL, usable_marks
+from vizframe.sources.io import table_path
 from vizframe.sources.workspace import new_run_dir
 from vizframe.streaming.common import batch_log_writer, latest_from_log, read_stream, run_until_caught_up
 
@@ -109,8 +110,7 @@ def run_pupil_rates(spark: SparkSession, folder: str, out: str, glob: str | None
 
 def attendance_stream_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pupil's attendance rate, maintained from the register read as a stream."""
-    return run_pupil_rates(spark, data_dir, new_run_dir(spark, "attendance_stream"),
-                           glob="attendance_marks.parquet")
+    return run_pupil_rates(spark, table_path(data_dir, "attendance_marks"), new_run_dir(spark, "attendance_stream"))
 
 
 # Reference SQL (DuckDB): the result once every mark has been read.

@@ -15,8 +15,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
                 files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of a raw table's rows from a folder of Parquet files, with the table's fixed schema.
 
-    Files in sub-folders are found too.  `glob` limits the files read (for
-    example one table's file among several).
+    Files in sub-folders are found too, and `folder` may be a single file.
+    `glob` limits the files read by their own names, not by those of folders.
     """
     reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", "true")
     if glob:

@@ -8,6 +8,7 @@ import pytest
 from vizframe.sources import schemas
 from vizframe.sources.io import table_path
 from vizframe.streaming.attendance import attendance_stream_rates
+from vizframe.streaming.behaviour import behaviour_stream_daily_counts
 
 DAY, TIME = dt.date(2024, 10, 1), dt.datetime(2024, 10, 1, 9)
 
@@ -16,6 +17,9 @@ CASES = [
     (attendance_stream_rates, "attendance_marks",
      [(1, 5, DAY, "AM", "P", TIME), (2, 5, DAY, "AM", "A", TIME)], ["pupil_id", "possible", "present"],
      [(1, 1, 1), (2, 1, 0)]),
+    (behaviour_stream_daily_counts, "behaviour_events",
+     [(1, 1, 5, TIME, "Praise", 2, None, TIME), (2, 1, 5, TIME, "Late", -1, None, TIME)],
+     ["school_id", "day", "praise", "incidents", "net_points"], [(5, DAY, 1, 1, 1)]),
 ]
 
 

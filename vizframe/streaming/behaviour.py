@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vizframe.functions.measures import count_if
+from vizframe.sources.io import table_path
 from vizframe.sources.workspace import new_run_dir
 from vizframe.streaming.common import batch_log_writer, latest_from_log, read_stream, run_until_caught_up
 
@@ -44,7 +45,7 @@ def run_daily_counts(spark: SparkSession, folder: str, out: str, glob: str | Non
 
 def behaviour_stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Praise and incidents per school and day from behaviour events read as a stream."""
-    return run_daily_counts(spark, data_dir, new_run_dir(spark, "behaviour_stream"), glob="behaviour_events.parquet")
+    return run_daily_counts(spark, table_path(data_dir, "behaviour_events"), new_run_dir(spark, "behaviour_stream"))
 
 
 # Reference SQL (DuckDB): the result once every event has been read.

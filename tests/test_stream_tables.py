@@ -9,6 +9,7 @@ from vizframe.sources import schemas
 from vizframe.sources.io import table_path
 from vizframe.streaming.attendance import attendance_stream_rates
 from vizframe.streaming.behaviour import behaviour_stream_daily_counts
+from vizframe.streaming.summaries import summaries_incremental_load
 
 DAY, TIME = dt.date(2024, 10, 1), dt.datetime(2024, 10, 1, 9)
 
@@ -20,6 +21,9 @@ CASES = [
     (behaviour_stream_daily_counts, "behaviour_events",
      [(1, 1, 5, TIME, "Praise", 2, None, TIME), (2, 1, 5, TIME, "Late", -1, None, TIME)],
      ["school_id", "day", "praise", "incidents", "net_points"], [(5, DAY, 1, 1, 1)]),
+    (summaries_incremental_load, "pupil_summaries",
+     [(i, i, 5, "2024/25", "Year 7", 1.0, 90.0, 0.0, 0, False, TIME) for i in (1, 2)],
+     ["summary_id", "attendance"], [(1, 90.0), (2, 90.0)]),
 ]
 
 

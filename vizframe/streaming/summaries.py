@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from vizframe.plans.summaries import LOAD_PUPIL_SUMMARIES_SQL, clean_summary_values
+from vizframe.sources.io import table_path
 from vizframe.sources.workspace import new_run_dir
 from vizframe.streaming.common import read_stream, run_until_caught_up
 
@@ -31,7 +32,7 @@ def run_summaries_load(spark: SparkSession, folder: str, out: str, glob: str | N
 
 def summaries_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean summaries table, loaded incrementally from the summaries read as a stream."""
-    return run_summaries_load(spark, data_dir, new_run_dir(spark, "summaries_load"), glob="pupil_summaries.parquet")
+    return run_summaries_load(spark, table_path(data_dir, "pupil_summaries"), new_run_dir(spark, "summaries_load"))
 
 
 # Reference SQL (DuckDB): the result once every file has been read equals the one-shot load.

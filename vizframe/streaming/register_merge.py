@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vizframe.plans.register import pick_counted, quarantined_marks, usable_marks
+from vizframe.plans.register import by_pupil, counted_marks, pick_counted, quarantined_marks
 from vizframe.sources.store import TableStore
 from vizframe.streaming.common import read_stream, run_until_caught_up
 
@@ -30,7 +30,8 @@ BATCH_BYTES = 8 << 30
 
 def current_marks(store: TableStore) -> DataFrame:
     """The latest stored mark per pupil, date and session."""
-    return pick_counted(store.read("marks").repartition("pupil_id"))
+    marks = store.read("marks")
+    return pick_counted(by_pupil(marks, marks.count()))
 
 
 def merge_register_batch(store: TableStore, raw_batch: DataFrame, batch_id: int) -> None:
@@ -38,7 +39,7 @@ def merge_register_batch(store: TableStore, raw_batch: DataFrame, batch_id: int)
     before = store.version()
     if before.batch is not None and batch_id <= before.batch:
         return
-    store.publish({"marks": pick_counted(usable_marks(raw_batch).repartition("pupil_id")),
+    store.publish({"marks": counted_marks(raw_batch),
                    "quarantine": quarantined_marks(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("long"))},
                   append=True, batch=batch_id)
     if len(store.version().tables["marks"].folders) >= MOST_PARTS:

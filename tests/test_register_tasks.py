@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 
 from vizframe.plans import register
+from vizframe.plans.register_context import week_revisions
 from vizframe.sources import schemas
 
 
-@pytest.mark.parametrize("job", [register.counted_marks])
+@pytest.mark.parametrize("job", [register.counted_marks, week_revisions])
 def test_tasks_grow_with_the_register(spark, monkeypatch, capsys, job):
     monkeypatch.setattr(register, "ROWS_A_TASK", 2)
     day, time = dt.date(2024, 10, 1), dt.datetime(2024, 10, 1, 9)

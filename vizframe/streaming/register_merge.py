@@ -39,10 +39,9 @@ def merge_register_batch(store: TableStore, raw_batch: DataFrame, batch_id: int)
     before = store.version()
     if before.batch is not None and batch_id <= before.batch:
         return
-    store.publish({"marks": counted_marks(raw_batch),
-                   "quarantine": quarantined_marks(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("long"))},
-                  append=True, batch=batch_id)
-    if len(store.version().tables["marks"].folders) >= MOST_PARTS:
+    quarantine = quarantined_marks(raw_batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    after = store.publish({"marks": counted_marks(raw_batch), "quarantine": quarantine}, append=True, batch=batch_id)
+    if len(after.tables["marks"].folders) >= MOST_PARTS:
         store.publish({"marks": current_marks(store)})
 
 
@@ -51,7 +50,8 @@ def run_register_merge(spark: SparkSession, folder: str, out: str, glob: str | N
     """Merge every new file of raw marks in `folder` into the store under `out`; returns the clean register.
 
     Batches take about `batch_bytes` of files each.  A run with the same `out`
-    goes on after the last batch that an earlier one merged.
+    goes on after the last batch that an earlier one merged; its files may lie
+    in another folder.
     """
     store = TableStore(spark, os.path.join(out, "store"))
     stream = read_stream(spark, folder, "attendance_marks", glob, bytes_per_batch=batch_bytes)
